@@ -84,7 +84,8 @@ class FeedContext:
     """Lines with their context, and one summary row per file.
 
     ``records``: ``source_file, chunk, id, record_type, payload, line_no, valid,
-    dup_id, bank, folio, group_no, transfer_date, batch_seq``.
+    dup_id, bank, folio, group_no, transfer_date, batch_seq, batch_no`` where
+    ``batch_no`` counts the 00 lines at or before the line.
 
     ``files``: ``source_file, header_id, header_payload, transfer_date,
     batch_seq, first_type, duplicate_ids, accepted``. A file is accepted when
@@ -169,13 +170,16 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         F.last("_last._lfolio", ignorenulls=True).over(before).alias("_carry_folio"),
         F.col("_last._tail").alias("_tail"),
         F.sum(F.when(F.col("_last._n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
+        F.coalesce(F.sum("_last._n00").over(before), F.lit(0)).alias("_carry_batches"),
     )
     in_segment = Window.partitionBy("source_file", "_resets").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     carry = carry.withColumn("_seg_tail", F.sum("_tail").over(in_segment)).withColumn(
         "_carry_group", F.coalesce(F.lag("_seg_tail", 1).over(by_chunk), F.lit(0))
-    ).select("source_file", "chunk", "_carry_hdr", "_carry_bank", "_carry_folio", "_carry_group")
+    ).select(
+        "source_file", "chunk", "_carry_hdr", "_carry_bank", "_carry_folio", "_carry_group", "_carry_batches"
+    )
 
     hdr = F.coalesce(F.col("_lhdr"), F.col("_carry_hdr"))
     records = running.join(carry, ["source_file", "chunk"]).select(
@@ -195,6 +199,7 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         .alias("group_no"),
         hdr.getField("transfer_date").alias("transfer_date"),
         hdr.getField("batch_seq").alias("batch_seq"),
+        (F.col("_carry_batches") + F.col("_n00")).cast("bigint").alias("batch_no"),
     )
 
     per_file = summary.groupBy("source_file").agg(

@@ -1,6 +1,6 @@
 """Decode a feed into its eleven record tables.
 
-``decode_feed`` takes landing lines ``(source_file, line_no, line)`` and returns
+:func:`prepare` takes landing lines ``(source_file, line_no, line)`` and returns
 one lazy DataFrame per table. All tables share one plan prefix: the split,
 the context pass and the file acceptance check. When several tables are
 written in one run, persist or checkpoint :attr:`Decoded.records` once (see
@@ -121,3 +121,12 @@ def output_columns(name: str) -> list[str]:
     _, layout = TABLES[name]
     names = WORKER_INCIDENT_COLUMNS if layout is None else [f.name for f in layout]
     return [*names, *LINEAGE]
+
+
+def decode_without_payment(decoded: Decoded, name: str) -> DataFrame:
+    """A joined record table decoded before the payment join: every line once, ``fec_pago`` null."""
+    types, layout = TABLES[name]
+    rows = decoded.records.filter(F.col("record_type").isin(types)).withColumn(
+        "fec_pago", F.lit(None).cast("date")
+    )
+    return project(rows, layout, keep=[*_lineage(decoded.fecha_proceso), "id"])

@@ -49,8 +49,11 @@ from tessera.operators.layout import Field, raw_slices, sl
 from tessera.operators.quality import quarantine
 from tessera.operators.reconcile import MONEY, WORKER_CORE, WORKER_RETIREMENT, SUMMARY_CORE
 from tessera.operators.repeating import FIRST_SLOT, SLOT_COUNT, SLOT_WIDTH, unpivot_slots, slot_fields
-from tessera.plans.decode import Decoded, prepare
+from tessera.operators import analytics as an
+from tessera.operators import audit as au
+from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
+from tessera.session import reliable_checkpoint, work_dir
 from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
 
 # Processing time stamped on decoded rows when the caller gives none.
@@ -432,3 +435,124 @@ def worker_paid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("_core").cast(MONEY), zero).alias("core"),
         F.coalesce(F.col("_ret").cast(MONEY), zero).alias("retirement"),
     )
+
+
+# ---------------------------------------------------------------- reports over decoded tables
+
+
+def bank_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.bank_daily_totals(decoded(spark, tables_dir).table("payment"))
+
+
+def incident_days_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.incident_days_by_type(decoded(spark, tables_dir).table("worker_incident"))
+
+
+def top_employers_by_amount(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return an.top_employers_by_amount(decoded(spark, tables_dir).table("payment"), k)
+
+
+def employer_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.employer_period_totals(decoded(spark, tables_dir).table("employer_summary"))
+
+
+def worker_contribution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.worker_contribution_history(decoded(spark, tables_dir).table("worker_detail"))
+
+
+def late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.late_payments(decoded(spark, tables_dir).table("payment_validation"))
+
+
+def payment_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = decoded(spark, tables_dir)
+    return an.payment_exceptions(_group_matches(d), d.records)
+
+
+def trailer_detail_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.trailer_detail_check(decoded(spark, tables_dir).records)
+
+
+def distinct_workers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.distinct_workers_approx(decoded(spark, tables_dir).table("worker_detail"))
+
+
+def salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.salary_quantiles_approx(decoded(spark, tables_dir).table("worker_detail"))
+
+
+def _unpaid_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode_without_payment(decoded(spark, tables_dir), "employer_header")
+
+
+def employer_latest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employer table after merging every accepted file's employer headers into an empty table."""
+    versions = an.employer_versions(_unpaid_headers(spark, tables_dir))
+    return an.employer_table(an.merge_employers(None, versions))
+
+
+def employer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.identity_groups(_unpaid_headers(spark, tables_dir), reliable_checkpoint(spark))
+
+
+# ---------------------------------------------------------------- registries
+
+
+def duplicate_delivery_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.duplicate_delivery_detection(landing(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str, max_days: int = 1) -> DataFrame:
+    headers = _header_attributes(parsed(spark, tables_dir))
+    return an.late_deliveries(read_table(spark, tables_dir, "landing_files"), headers, max_days)
+
+
+def delivery_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.delivery_gap_days(read_table(spark, tables_dir, "landing_files"))
+
+
+def already_loaded_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.already_loaded_guard(parsed(spark, tables_dir), read_table(spark, tables_dir, "load_log"))
+
+
+def pending_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending feed deliveries with their control file; the selection is recorded in the run's registry."""
+    pending = au.pending_files(read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "load_log"))
+    path = f"{work_dir(spark, 'pending-selection')}/selection"
+    au.record_selection(pending, path, DEFAULT_RUN_TIME)
+    return spark.read.parquet(path).select("file_name", "received_at", "control_file")
+
+
+def latest_rows(spark: SparkSession, tables_dir: str, n: int | None = 100) -> DataFrame:
+    return au.latest_rows(read_table(spark, tables_dir, "step_audit_log"), n)
+
+
+def audit_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.audit_error_summary(
+        read_table(spark, tables_dir, "step_audit_log"), read_table(spark, tables_dir, "error_catalog")
+    )
+
+
+def step_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.step_duration_summary(read_table(spark, tables_dir, "step_audit_log"))
+
+
+def control_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.control_normalise(read_table(spark, tables_dir, "control_lines"), DEFAULT_RUN_TIME.date())
+
+
+def constrained_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.promotable_incidents(decoded(spark, tables_dir).table("worker_incident"))
+
+
+def load_log_entry(spark: SparkSession, tables_dir: str, run_kind: str = "D") -> DataFrame:
+    r = reconciliation(spark, tables_dir)
+    return au.load_log_rows(r.files, r.loaded, DEFAULT_RUN_TIME, run_kind)
+
+
+def step_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows of a successful load of every table into empty staging and target layers."""
+    d = decoded(spark, tables_dir)
+    counts = au.layer_counts(d.tables())
+    rows = au.step_audit_rows(counts, read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME))
+    return rows.select(*au.AUDIT_COLUMNS)
