@@ -141,12 +141,17 @@ def control_normalise(control_lines: DataFrame, run_date: _dt.date) -> DataFrame
 REQUIRED_INCIDENT_COLUMNS = ["cve_nss", "cve_reg_patronal", "cve_tipo_movimiento_incidencia"]
 
 
-def promotable_incidents(incidents: DataFrame) -> DataFrame:
-    """Incident rows whose worker, employer key and incident type are present (not blank)."""
+def promotable_condition() -> Column:
+    """True for incident rows whose worker, employer key and incident type are present (not blank)."""
     cond = F.lit(True)
     for c in REQUIRED_INCIDENT_COLUMNS:
         cond = cond & F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
-    return incidents.filter(cond)
+    return cond
+
+
+def promotable_incidents(incidents: DataFrame) -> DataFrame:
+    """Incident rows that may be promoted to the target layer."""
+    return incidents.filter(promotable_condition())
 
 
 def load_log_rows(files: DataFrame, loaded: DataFrame, load_time: _dt.datetime, run_kind: str) -> DataFrame:
@@ -179,10 +184,7 @@ def layer_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        target_ok = F.lit(True)
-        if name == "worker_incident":
-            for c in REQUIRED_INCIDENT_COLUMNS:
-                target_ok = target_ok & F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
+        target_ok = promotable_condition() if name == "worker_incident" else F.lit(True)
         parts.append(df.select(F.lit(name).alias("table_name"), F.coalesce(target_ok, F.lit(False)).alias("_te")))
     rows = parts[0]
     for p in parts[1:]:

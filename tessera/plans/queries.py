@@ -53,7 +53,7 @@ from tessera.operators import analytics as an
 from tessera.operators import audit as au
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
-from tessera.session import reliable_checkpoint, work_dir
+from tessera.session import checkpoint_root, reliable_checkpoint, work_dir
 from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
 
 # Processing time stamped on decoded rows when the caller gives none.
@@ -420,7 +420,10 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def worker_paid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid worker records per accepted file with their exact core and retirement totals."""
-    d = decoded(spark, tables_dir)
+    return worker_paid_totals_of(decoded(spark, tables_dir))
+
+
+def worker_paid_totals_of(d: Decoded) -> DataFrame:
     w = d.table("worker_detail")
     core = sum((F.col(c) for c in WORKER_CORE[1:]), F.col(WORKER_CORE[0]))
     ret = sum((F.col(c) for c in WORKER_RETIREMENT[1:]), F.col(WORKER_RETIREMENT[0]))
@@ -556,3 +559,118 @@ def step_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = au.layer_counts(d.tables())
     rows = au.step_audit_rows(counts, read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME))
     return rows.select(*au.AUDIT_COLUMNS)
+
+
+# ---------------------------------------------------------------- loads and exports
+
+
+def _load_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    names = ["control_lines", "landing_files", "load_log", "step_audit_log", "error_catalog"]
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every pending feed file into staging and target, reconcile, log and audit; one outcome per file."""
+    from tessera.plans.daily_load import run_daily_load
+
+    root = work_dir(spark, "daily-load")
+    outcome = run_daily_load(
+        spark, landing(spark, tables_dir), **_load_inputs(spark, tables_dir), root=root, fecha_proceso=DEFAULT_RUN_TIME
+    )
+    outcome.write.mode("overwrite").parquet(f"{root}/outcome")
+    return spark.read.parquet(f"{root}/outcome")
+
+
+def stage_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows written per table, layer and file after staging and promoting every accepted file."""
+    from tessera.plans.daily_load import stage_and_promote as _run
+
+    result = _run(spark, landing(spark, tables_dir), work_dir(spark, "stage-promote"), DEFAULT_RUN_TIME)
+    return result.counts
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of each decoded table, counted while the tables are written."""
+    from tessera.plans.daily_load import checkpointed
+    from tessera.sinks.layers import LayeredStore
+
+    d = checkpointed(decoded(spark, tables_dir))
+    store = LayeredStore(spark, work_dir(spark, "profile"))
+    rows = []
+    for name, df in d.tables().items():
+        rows.append((name, store.stage(name, df), len(df.columns)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+
+
+def export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer headers written as pipe-delimited text with a header row and read back as strings."""
+    from tessera.sinks.export import read_delimited, write_delimited
+
+    table = decoded(spark, tables_dir).table("employer_header")
+    path = f"{work_dir(spark, 'export')}/employer_header"
+    write_delimited(table, path, header=True)
+    return read_delimited(spark, path, table.columns, header=True)
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's reconciliation report written as one headerless pipe-delimited file, sorted by type."""
+    from tessera.sinks.export import report_text, write_reports
+
+    report = reconciliation(spark, tables_dir).report
+    path = f"{work_dir(spark, 'reports')}/reports"
+    write_reports(report, path, header=False)
+    return report_text(report).select("source_file", "record_type", "text")
+
+
+def control_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted file: paired control file, report rows, mismatches and verdict; report and control stored."""
+    from tessera.sinks.export import write_reports
+
+    r = reconciliation(spark, tables_dir)
+    root = work_dir(spark, "control-reconciliation")
+    write_reports(r.report, f"{root}/reports", header=True)
+    au.control_normalise(read_table(spark, tables_dir, "control_lines"), DEFAULT_RUN_TIME.date()).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/control")
+    rows = r.report.groupBy("source_file").agg(F.count(F.lit(1)).alias("report_rows"))
+    return r.verdict.join(rows, "source_file", "left").select(
+        "source_file",
+        "control_file",
+        F.coalesce(F.col("report_rows"), F.lit(0)).cast("bigint").alias("report_rows"),
+        "count_mismatches",
+        "amount_mismatches",
+        "status",
+    )
+
+
+def audit_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit table after appending one run's step-audit rows above the current largest id."""
+    from tessera.plans.daily_load import append_audit
+
+    path = f"{work_dir(spark, 'audit')}/step_audit_log"
+    read_table(spark, tables_dir, "step_audit_log").write.mode("overwrite").parquet(path)
+    d = decoded(spark, tables_dir)
+    rows = au.step_audit_rows(
+        au.layer_counts(d.tables()), read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME)
+    )
+    return append_audit(spark, path, rows)
+
+
+# ---------------------------------------------------------------- learned checks
+
+
+def contribution_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer groups scored against the employer's usual core amount and worker count."""
+    from tessera.operators.models import contribution_anomalies, group_profile
+
+    d = decoded(spark, tables_dir)
+    return contribution_anomalies(group_profile(d.table("employer_summary"), d.table("worker_detail")))
+
+
+def late_payment_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-payment probability of each employer's next payment, from a classifier fit on past validations."""
+    from tessera.operators.models import next_payment_risk, payment_history, train_late_payment_model
+
+    history = payment_history(decoded(spark, tables_dir).table("payment_validation"))
+    history = history.checkpoint(eager=True) if checkpoint_root(spark) else history
+    return next_payment_risk(history, train_late_payment_model(history))
