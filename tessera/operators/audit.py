@@ -21,7 +21,10 @@ STAGING, TARGET = "lt", "te"
 LAYERS = [STAGING, TARGET]
 # Longest error text kept in an audit row.
 MAX_ERROR_TEXT = 149
-NULL_TEXT = F.lit(None).cast(StringType())
+
+
+def _null_text() -> Column:
+    return F.lit(None).cast(StringType())
 
 
 def already_loaded_guard(parsed: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -173,7 +176,7 @@ def load_log_rows(files: DataFrame, loaded: DataFrame, load_time: _dt.datetime,
         F.lit(1).cast("int").alias("cve_origen"),
         F.lit(run_kind).alias("tipo_carga"),
         F.lit(None).cast("bigint").alias("reg_ignorados"),
-        *[NULL_TEXT.alias(f"futuro{i}") for i in range(1, 8)],
+        *[_null_text().alias(f"futuro{i}") for i in range(1, 8)],
     )
 
 
@@ -247,7 +250,7 @@ def step_audit_rows(
     if errors is not None:
         rows = rows.join(errors, ["table_name", "des_capa"], "left")
     else:
-        rows = rows.withColumn("error_code", NULL_TEXT).withColumn("detail", NULL_TEXT)
+        rows = rows.withColumn("error_code", _null_text()).withColumn("detail", _null_text())
     texts = catalog.select(F.col("error_code"), F.col("description").alias("_text"))
     rows = rows.join(F.broadcast(texts), "error_code", "left")
     failed = F.col("error_code").isNotNull() & (F.substring(F.col("error_code"), 1, 1) != "0")

@@ -279,3 +279,29 @@ def verdict(files: DataFrame, pairing: DataFrame, counts_bad: DataFrame, amounts
         am.alias("amount_mismatches"),
         F.when(~has, "NO_CONTROL").when((cm == 0) & (am == 0), "OK").otherwise("MISMATCH").alias("status"),
     )
+
+
+def weighted_measures(
+    rows: DataFrame,
+    measures: dict[str, Column],
+    record_type: Column,
+    weight: Column,
+) -> DataFrame:
+    """Project rows to ``source_file, fecha_carga, record_type, n`` and the four measures times ``weight``."""
+    w = weight.cast("bigint")
+    return rows.select(
+        "source_file",
+        "fecha_carga",
+        record_type.alias("record_type"),
+        w.alias("n"),
+        *[((measures[k] if k in measures else _zero()) * w).cast(MONEY).alias(k) for k in MEASURES],
+    )
+
+
+def totals_from_measured(measured: DataFrame) -> DataFrame:
+    """Row count and four sums per file and record type from weighted measure rows."""
+    return measured.groupBy("source_file", "record_type").agg(
+        F.max("fecha_carga").alias("transfer_date"),
+        F.sum("n").cast("bigint").alias("record_count"),
+        *[F.sum(k).cast(MONEY).alias(k) for k in MEASURES],
+    ).filter(F.col("record_count") > 0)

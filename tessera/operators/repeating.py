@@ -51,13 +51,13 @@ def slot_fields(slots: DataFrame) -> DataFrame:
     return slots.select("*", *[F.substring(t, pos, n).alias(name) for name, (pos, n) in SLOT_FIELDS.items()])
 
 
-def numbered_incidents(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def numbered_incidents(records: DataFrame, dedupe: bool = True, numbered: bool = True) -> DataFrame:
     """Filled incident slots of 04 lines, deduplicated and numbered per file.
 
     With ``dedupe``, identical slots of the same file and group keep only the
     one with the least ``(id, slot)``. Slots whose worker is missing (fifteen 9s
     after defaulting) are dropped. ``num_consecutivo`` numbers the rest 1..n per
-    file by ``(id, slot)``, chunk by chunk.
+    file by ``(id, slot)``, chunk by chunk, unless ``numbered`` is false.
     """
     slots = unpivot_slots(records.filter(F.col("record_type") == "04"))
     if dedupe:
@@ -65,4 +65,6 @@ def numbered_incidents(records: DataFrame, dedupe: bool = True) -> DataFrame:
         slots = slots.withColumn("_rank", F.row_number().over(same)).filter("_rank = 1").drop("_rank")
     fields = slot_fields(slots).withColumn("_nss", default_worker(F.col("worker")))
     fields = fields.filter(F.col("_nss") != FIFTEEN_NINES)
+    if not numbered:
+        return fields
     return number_in_file(fields, ["id", "slot"], name="num_consecutivo")

@@ -53,7 +53,7 @@ from tessera.operators import analytics as an
 from tessera.operators import audit as au
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
-from tessera.session import checkpoint_root, reliable_checkpoint, work_dir
+from tessera.session import checkpoint_root, materialize, reliable_checkpoint, work_dir
 from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
 
 # Processing time stamped on decoded rows when the caller gives none.
@@ -76,8 +76,16 @@ def decoded(spark: SparkSession, tables_dir: str, chunk_size: int = DEFAULT_CHUN
     return prepare(landing(spark, tables_dir), DEFAULT_RUN_TIME, chunk_size)
 
 
+def materialized(spark: SparkSession, tables_dir: str) -> Decoded:
+    """Decoded feed whose accepted records are written once and read back, for jobs that read them many times."""
+    d = decoded(spark, tables_dir)
+    d.records = materialize(d.records, "records")
+    d.context.files = materialize(d.context.files, "files")
+    return d
+
+
 def reconciliation(spark: SparkSession, tables_dir: str) -> Reconciliation:
-    return reconcile(decoded(spark, tables_dir), read_table(spark, tables_dir, "control_lines"))
+    return reconcile(materialized(spark, tables_dir), read_table(spark, tables_dir, "control_lines"))
 
 
 def _distinct_of_type(spark: SparkSession, tables_dir: str, types: list[str]) -> DataFrame:

@@ -43,8 +43,7 @@ def reconcile(decoded: Decoded, control_lines: DataFrame, tables: dict[str, Data
     (for example read back from the target layer); by default they are decoded.
     """
     files = accepted_files(decoded)
-    tables = tables or decoded.tables()
-    totals = rc.type_totals(tables)
+    totals = rc.type_totals(tables) if tables else type_totals_from_records(decoded)
     counts = rc.record_counts(totals)
     ctl = rc.control_totals(totals, files)
     trailers = rc.trailer_totals(ctl)
@@ -60,3 +59,78 @@ def reconcile(decoded: Decoded, control_lines: DataFrame, tables: dict[str, Data
         files, totals, counts, ctl, trailers, loaded, pairing, with_control, declared,
         bad_counts, bad_amounts, report, verdict,
     )
+
+
+def type_totals_from_records(decoded: Decoded) -> DataFrame:
+    """Per file and record type, the decoded row count and control measures, in one pass over the records.
+
+    Equal to counting the decoded tables, without building them: a record of a
+    joined type counts once per matching payment line, so the payment side is
+    first reduced to one row per group key with its number of lines, and each
+    record carries that number as a weight. Measures are compiled from the same
+    layout fields the tables use.
+    """
+    from tessera.operators.enrich import GROUP_KEYS, group_key
+    from tessera.operators.layout import field_column
+    from tessera.operators.repeating import numbered_incidents
+    from tessera.plans.feed_layout import PAYMENT_JOIN, TABLES
+
+    matches = decoded.payments.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_matches"))
+    matrix_fields = _measure_fields()
+    parts = []
+    for name, (types, layout) in TABLES.items():
+        if name == "worker_incident":
+            rows = numbered_incidents(decoded.records, dedupe=decoded.dedupe_incidents, numbered=False)
+        else:
+            rows = decoded.records.filter(F.col("record_type").isin(types))
+        weight = F.lit(1)
+        if name in PAYMENT_JOIN:
+            key, folio = PAYMENT_JOIN[name]
+            rows = group_key(rows, key, folio).join(matches, GROUP_KEYS)
+            weight = F.col("_matches")
+        measures = {}
+        if layout is not None:
+            by_name = {f.name: f for f in layout}
+            p = F.col("payload")
+            for measure, names in matrix_fields.get(name, {}).items():
+                total = None
+                for n in names:
+                    c = field_column(by_name[n], p).cast(rc.MONEY)
+                    total = c if total is None else total + c
+                measures[measure] = total
+        parts.append(rc.weighted_measures(rows, measures, F.col("record_type"), weight))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return rc.totals_from_measured(out)
+
+
+def _measure_fields() -> dict[str, dict[str, list[str]]]:
+    """Field names summed into each control measure, per table."""
+    trailer = {
+        "date_trailer": "_fec_pago",
+        "bank_trailer": "_er",
+        "batch_trailer": "",
+    }
+    out = {
+        "worker_detail": {
+            "core": rc.WORKER_CORE,
+            "core_surcharge": ["imp_act_recargos_4seg_imss"],
+            "retirement": rc.WORKER_RETIREMENT,
+            "retirement_surcharge": ["imp_act_recargos_retiro", "imp_act_recargos_ces_vej"],
+        },
+        "employer_summary": {
+            "core": rc.SUMMARY_CORE,
+            "core_surcharge": ["imp_act_4seg_imss", "imp_recargos_4seg_imss"],
+            "retirement": rc.SUMMARY_RETIREMENT,
+            "retirement_surcharge": ["imp_act_retiro_ces_vej", "imp_rec_retiro_ces_vej"],
+        },
+        "payment_validation": {"core": ["imp_tdep_cta_imss_cuatro"], "retirement": ["imp_tdep_cta_imss_rcv"]},
+        "payment": {"core": ["imp_imss"], "retirement": ["imp_rcv"]},
+    }
+    for table, suffix in trailer.items():
+        out[table] = {
+            "core": [f"tot_4seg_imss_regs_07{suffix}", f"tot_4seg_imss_regs_08{suffix}"],
+            "retirement": [f"tot_rcv_regs_07{suffix}", f"tot_rcv_regs_08{suffix}"],
+        }
+    return out

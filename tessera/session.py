@@ -42,3 +42,15 @@ def reliable_checkpoint(spark: SparkSession):
         return df.checkpoint(eager=True)
 
     return cut
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps a columnar copy, so later
+    readers prune columns and push filters down to the files.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
