@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.charset import is_ascii_digits
 from tessera.functions.text import clean_text
 
 # Default for a credit start date that is missing or invalid.
@@ -19,7 +20,7 @@ _NO_DATE_TEXTS = ["", "Null", "None", "00000000"]
 
 def strict_date(c: Column) -> Column:
     """Exactly eight ASCII digits forming a real calendar date, else null."""
-    return F.when(c.rlike(r"\A[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(is_ascii_digits(c, 8), F.try_to_date(c, "yyyyMMdd"))
 
 
 def date_or_default(c: Column, default: _dt.date = EARLIEST_DATE) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_DIGITS = r"\A[0-9]+\z"
+from tessera.functions.charset import ASCII_ALPHANUMERIC, is_ascii_digits, only_chars
+
 
 # Base-62 digit alphabet of packed amounts, in digit-value order 0..61.
 BASE62_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -20,7 +21,7 @@ def digits_or_zero(c: Column) -> Column:
     Null stays null. ``try_cast`` alone is not enough: it accepts ' 12', '-12' and '1.5'.
     """
     return F.when(c.isNull(), F.lit(None).cast("bigint")).when(
-        c.rlike(_DIGITS), c.try_cast("bigint")
+        is_ascii_digits(c), c.try_cast("bigint")
     ).otherwise(F.lit(0).cast("bigint"))
 
 
@@ -34,7 +35,7 @@ def implied_decimal(c: Column, precision: int, scale: int) -> Column:
     factor = F.lit(Decimal(1).scaleb(-scale)) if scale else F.lit(Decimal(1))
     whole = c.try_cast(DecimalType(38, 0))
     return (
-        F.when(c.rlike(_DIGITS), whole * factor)
+        F.when(is_ascii_digits(c), whole * factor)
         .otherwise(F.lit(Decimal(0)))
         .cast(target)
     )
@@ -53,7 +54,7 @@ def base62_amount(c: Column) -> Column:
 
     cents = digit(1) * 3844 + digit(2) * 62 + digit(3)
     return (
-        F.when(c.rlike(r"\A[0-9A-Za-z]{3}\z"), cents.cast(DecimalType(8, 0)) / 100)
+        F.when(only_chars(c, ASCII_ALPHANUMERIC, 3), cents.cast(DecimalType(8, 0)) / 100)
         .otherwise(F.lit(Decimal(0)))
         .cast(DecimalType(6, 2))
     )

@@ -29,7 +29,7 @@ from tessera.functions.dates import strict_date
 # Record types of a well-formed feed.
 VALID_TYPES = [f"{t:02d}" for t in range(12)]
 # Lines per chunk of the two-level windows.
-DEFAULT_CHUNK = 1 << 14
+DEFAULT_CHUNK = 1 << 13
 # Tie-break order of lines inside a file.
 LINE_ORDER = ["id", "payload", "record_type"]
 
@@ -48,6 +48,9 @@ def distinct_lines(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFr
     return (
         parsed.filter(F.col("id").isNotNull())
         .withColumn("chunk", chunk_of(F.col("id"), chunk_size))
+        # Stated here so that every consumer of these lines shares one identical shuffle;
+        # a join on the chunk would otherwise add this filter to one branch only.
+        .filter(F.col("source_file").isNotNull() & F.col("chunk").isNotNull())
         .repartition("source_file", "chunk")
         .groupBy("source_file", "chunk", "id", "record_type", "payload")
         .agg(F.min("line_no").alias("line_no"))
@@ -157,6 +160,9 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         F.min(F.when(F.col("valid"), F.struct(*LINE_ORDER))).alias("_first_valid"),
         F.min(F.when(is00, F.struct("id", "payload"))).alias("_first00"),
         F.sum(F.when(F.col("valid") & (F.col("_valid_same_id") > 1), 1).otherwise(0)).alias("_dups"),
+        # Reading every column of the lines keeps this branch's shuffle identical to the
+        # records branch, so Spark reuses one shuffle of the input instead of two.
+        F.min("line_no").alias("_first_line_no"),
     )
 
     by_chunk = Window.partitionBy("source_file").orderBy("chunk")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.charset import is_ascii_digits
 from tessera.functions.dates import strict_date
 from tessera.functions.text import clean_text
 
@@ -25,7 +26,7 @@ GROUP_KEYS = ["source_file", "employer_key", "folio_no", "transfer_date", "bank"
 def folio_number(c: Column) -> Column:
     """Folio as an integer: ASCII digits give their value, other text 0, null stays null."""
     return F.when(c.isNull(), F.lit(None).cast("bigint")).when(
-        c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint")
+        is_ascii_digits(c), c.try_cast("bigint")
     ).otherwise(F.lit(0).cast("bigint"))
 
 

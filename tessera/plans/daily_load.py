@@ -19,7 +19,7 @@ from tessera.operators import audit as au
 from tessera.operators.quality import quarantine
 from tessera.plans.decode import TABLE_NAMES, Decoded, prepare
 from tessera.plans.reconciliation import reconcile
-from tessera.session import checkpoint_root
+from tessera.session import materialize
 from tessera.sinks.export import write_reports
 from tessera.sinks.layers import LayeredStore, exists
 from tessera.sources.feed import only_feed_files, split_feed_lines
@@ -38,10 +38,13 @@ class StageResult:
 
 
 def checkpointed(decoded: Decoded) -> Decoded:
-    """Materialise the accepted records once in the shared checkpoint folder."""
-    checkpoint_root(decoded.records.sparkSession)
-    decoded.records = decoded.records.checkpoint(eager=True)
-    decoded.context.files = decoded.context.files.checkpoint(eager=True)
+    """Write the accepted records and the file summary once to the shared checkpoint folder.
+
+    Every table of the run then reads this columnar copy instead of repeating
+    the context pass, and a lost executor costs a re-read, not a recompute.
+    """
+    decoded.records = materialize(decoded.records, "records")
+    decoded.context.files = materialize(decoded.context.files, "files")
     return decoded
 
 
@@ -58,7 +61,9 @@ def stage_and_promote(
     ``scope`` lists the files whose target rows this run replaces (by default
     the accepted files of ``landing``). A table is promoted only after its
     staging write succeeded; incident rows without worker, employer or type
-    stay in staging.
+    stay in staging. One counting job over all staged tables tells which files
+    of the scope have nothing to promote to a table, so only those partitions
+    are touched beyond the dynamic overwrite.
     """
     store = LayeredStore(spark, root)
     decoded = decoded or checkpointed(prepare(landing, fecha_proceso))
@@ -67,10 +72,38 @@ def stage_and_promote(
     keep = {"worker_incident": au.promotable_condition()}
     for name in TABLE_NAMES:
         store.stage(name, decoded.table(name))
-        store.promote(name, scope, keep.get(name))
+    promotable = staged_counts(store, keep)
+    in_scope = [r["source_file"] for r in scope.select("source_file").distinct().collect()]
+    loaded: dict[str, set[str]] = {name: set() for name in TABLE_NAMES}
+    for r in promotable:
+        if r["promoted"] > 0:
+            loaded[r["table_name"]].add(r["source_file"])
+    for name in TABLE_NAMES:
+        emptied = sorted(set(in_scope) - loaded[name])
+        store.promote(name, emptied, keep.get(name))
     return StageResult(layer_file_counts(spark, store), decoded, store)
 
 
+def staged_counts(store: LayeredStore, keep: dict) -> list:
+    """Rows per staged table and file, and how many of them may be promoted, in one job.
+
+    The result has one row per table and file of the run, so it is small.
+    """
+    parts = []
+    for name in TABLE_NAMES:
+        ok = keep.get(name, F.lit(True))
+        parts.append(
+            store.staged(name)
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("staged"), F.count(F.when(ok, 1)).alias("promoted"))
+            .select(F.lit(name).alias("table_name"), "source_file", "staged", "promoted")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.collect()
+
+
 def layer_file_counts(spark: SparkSession, store: LayeredStore) -> DataFrame:
     """Rows per table, layer and file now held in staging and target."""
     parts = []

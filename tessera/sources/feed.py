@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.functions.charset import is_ascii_digits
+
 # Shape of a landing line, whatever its source.
 LANDING_SCHEMA = StructType(
     [
@@ -36,7 +38,6 @@ CONTROL_FIELDS = [
     "status",
 ]
 
-_ASCII_DIGITS = r"\A[0-9]+\z"
 
 
 def read_landing_text(spark: SparkSession, path: str, glob: str = FEED_GLOB) -> DataFrame:
@@ -72,27 +73,28 @@ def read_landing_text(spark: SparkSession, path: str, glob: str = FEED_GLOB) ->
     )
 
 
-def is_ascii_digits(c: Column) -> Column:
-    return c.rlike(_ASCII_DIGITS)
-
-
 def split_feed_lines(landing: DataFrame) -> DataFrame:
     """Cut each line at its first two '^' into ``id``, ``record_type`` and ``payload``.
 
     The payload keeps any later '^'. ``id`` is a long only when it is ASCII digits.
     A line with fewer than two '^' has null type and payload, and its id is read
     from the whole line. Adds ``parts``: the number of pieces found (1 to 3).
+    The separators are found with ``instr``, not a regex split.
     """
-    pieces = F.split(F.col("line"), r"\^", 3)
-    parts = F.size(pieces)
-    id_text = F.when(parts == 3, F.try_element_at(pieces, F.lit(1))).otherwise(F.col("line"))
+    line = F.col("line")
+    first = F.instr(line, SEPARATOR)
+    rest = F.when(first > 0, F.instr(F.substring(line, first + 1, F.length(line)), SEPARATOR)).otherwise(F.lit(0))
+    second = F.when(rest > 0, first + rest).otherwise(F.lit(0))
+    three = second > 0
+    id_text = F.when(three, F.substring(line, F.lit(1), first - 1)).otherwise(line)
+    parts = F.when(three, 3).when(first > 0, 2).otherwise(1)
     return landing.select(
         "source_file",
         "line_no",
         "line",
         F.when(is_ascii_digits(id_text), id_text.try_cast("bigint")).alias("id"),
-        F.when(parts == 3, F.try_element_at(pieces, F.lit(2))).alias("record_type"),
-        F.when(parts == 3, F.try_element_at(pieces, F.lit(3))).alias("payload"),
+        F.when(three, F.substring(line, first + 1, second - first - 1)).alias("record_type"),
+        F.when(three, F.substring(line, second + 1, F.length(line))).alias("payload"),
         parts.alias("parts"),
     )
 
