@@ -87,7 +87,7 @@ class FeedContext:
     """Lines with their context, and one summary row per file.
 
     ``records``: ``source_file, chunk, id, record_type, payload, line_no, valid,
-    dup_id, bank, folio, group_no, transfer_date, batch_seq, batch_no`` where
+    bank, folio, group_no, transfer_date, batch_seq, batch_no`` where
     ``batch_no`` counts the 00 lines at or before the line.
 
     ``files``: ``source_file, header_id, header_payload, transfer_date,
@@ -115,16 +115,19 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
     01 keeps the folio. ``group_no`` is 0 at each 00 and adds one at each 02.
     ``transfer_date`` (15,8) and ``batch_seq`` (23,3) come from the latest 00 and
     are null before the first one.
+
+    Only the per-line pass sorts: the chunk summary that carries state across
+    chunks, and the file checks, are hash aggregations over the same shuffle.
     """
     lines = distinct_lines(parsed, chunk_size)
     p = F.col("payload")
     rt = F.col("record_type")
     is00 = rt == "00"
     null_text = F.lit(None).cast("string")
-    valid = rt.isin(VALID_TYPES)
     marked = lines.select(
         "*",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.coalesce(rt.isin(VALID_TYPES), F.lit(False)).alias("valid"),
+        F.struct(*LINE_ORDER).alias("_ord"),
         F.when(is00, F.struct(
             strict_date(F.substring(p, 15, 8)).alias("transfer_date"),
             F.substring(p, 23, 3).alias("batch_seq"),
@@ -136,30 +139,23 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         F.when(is00, 1).otherwise(0).alias("_is00"),
         F.when(rt == "02", 1).otherwise(0).alias("_is02"),
     )
-    upto = Window.partitionBy("source_file", "chunk").orderBy(*LINE_ORDER).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    same_id = Window.partitionBy("source_file", "chunk", "id")
-    running = marked.select(
-        "*",
-        F.last("_hdr", ignorenulls=True).over(upto).alias("_lhdr"),
-        F.last("_bank", ignorenulls=True).over(upto).alias("_lbank"),
-        F.last("_folio", ignorenulls=True).over(upto).alias("_lfolio"),
-        F.sum("_is00").over(upto).alias("_n00"),
-        F.sum("_is02").over(upto).alias("_c02"),
-        F.sum(F.col("valid").cast("int")).over(same_id).alias("_valid_same_id"),
-    )
-    running = running.withColumn(
-        "_c02_at00", F.last(F.when(F.col("_is00") == 1, F.col("_c02")), ignorenulls=True).over(upto)
-    ).withColumn("_tail", F.col("_c02") - F.coalesce(F.col("_c02_at00"), F.lit(0)))
 
-    summary = running.groupBy("source_file", "chunk").agg(
-        F.max_by(
-            F.struct("_lhdr", "_lbank", "_lfolio", "_n00", "_tail"), F.struct(*LINE_ORDER)
-        ).alias("_last"),
-        F.min(F.when(F.col("valid"), F.struct(*LINE_ORDER))).alias("_first_valid"),
+    # Chunk summary by aggregation: the state a chunk hands to the next one.
+    keys = ["source_file", "chunk"]
+    last00 = marked.groupBy(*keys).agg(F.max(F.when(is00, F.col("_ord"))).alias("_last00"))
+
+    def last_of(mark: str) -> Column:
+        return F.max_by(F.col(mark), F.when(F.col(mark).isNotNull(), F.col("_ord")))
+
+    after_last00 = F.col("_last00").isNull() | (F.col("_ord") > F.col("_last00"))
+    summary = marked.join(last00, keys).groupBy(*keys).agg(
+        last_of("_hdr").alias("_lhdr"),
+        last_of("_bank").alias("_lbank"),
+        last_of("_folio").alias("_lfolio"),
+        F.sum("_is00").alias("_n00"),
+        F.sum(F.when((F.col("_is02") == 1) & after_last00, 1).otherwise(0)).alias("_tail"),
+        F.min(F.when(F.col("valid"), F.col("_ord"))).alias("_first_valid"),
         F.min(F.when(is00, F.struct("id", "payload"))).alias("_first00"),
-        F.sum(F.when(F.col("valid") & (F.col("_valid_same_id") > 1), 1).otherwise(0)).alias("_dups"),
         # Reading every column of the lines keeps this branch's shuffle identical to the
         # records branch, so Spark reuses one shuffle of the input instead of two.
         F.min("line_no").alias("_first_line_no"),
@@ -171,12 +167,12 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
     carry = summary.select(
         "source_file",
         "chunk",
-        F.last("_last._lhdr", ignorenulls=True).over(before).alias("_carry_hdr"),
-        F.last("_last._lbank", ignorenulls=True).over(before).alias("_carry_bank"),
-        F.last("_last._lfolio", ignorenulls=True).over(before).alias("_carry_folio"),
-        F.col("_last._tail").alias("_tail"),
-        F.sum(F.when(F.col("_last._n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
-        F.coalesce(F.sum("_last._n00").over(before), F.lit(0)).alias("_carry_batches"),
+        F.last("_lhdr", ignorenulls=True).over(before).alias("_carry_hdr"),
+        F.last("_lbank", ignorenulls=True).over(before).alias("_carry_bank"),
+        F.last("_lfolio", ignorenulls=True).over(before).alias("_carry_folio"),
+        F.col("_tail"),
+        F.sum(F.when(F.col("_n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
+        F.coalesce(F.sum("_n00").over(before), F.lit(0)).alias("_carry_batches"),
     )
     in_segment = Window.partitionBy("source_file", "_resets").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -187,6 +183,19 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         "source_file", "chunk", "_carry_hdr", "_carry_bank", "_carry_folio", "_carry_group", "_carry_batches"
     )
 
+    # Per-line pass: running values inside the chunk, then the carried-in state.
+    upto = Window.partitionBy("source_file", "chunk").orderBy(*LINE_ORDER).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = marked.select(
+        "*",
+        F.last("_hdr", ignorenulls=True).over(upto).alias("_lhdr"),
+        F.last("_bank", ignorenulls=True).over(upto).alias("_lbank"),
+        F.last("_folio", ignorenulls=True).over(upto).alias("_lfolio"),
+        F.sum("_is00").over(upto).alias("_n00"),
+        F.sum("_is02").over(upto).alias("_c02"),
+        F.last(F.when(is00, F.sum("_is02").over(upto)), ignorenulls=True).over(upto).alias("_c02_at00"),
+    )
     hdr = F.coalesce(F.col("_lhdr"), F.col("_carry_hdr"))
     records = running.join(carry, ["source_file", "chunk"]).select(
         "source_file",
@@ -196,7 +205,6 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         "payload",
         "line_no",
         "valid",
-        (F.col("valid") & (F.col("_valid_same_id") > 1)).alias("dup_id"),
         F.coalesce(F.col("_lbank"), F.col("_carry_bank")).getField("v").alias("bank"),
         F.coalesce(F.col("_lfolio"), F.col("_carry_folio")).getField("v").alias("folio"),
         F.when(F.col("_n00") > 0, F.col("_c02") - F.col("_c02_at00"))
@@ -208,12 +216,21 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         (F.col("_carry_batches") + F.col("_n00")).cast("bigint").alias("batch_no"),
     )
 
+    # File checks: duplicate ids among valid lines, and whether the first valid line is a 00.
+    dup_ids = (
+        marked.filter("valid")
+        .groupBy("source_file", "chunk", "id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .groupBy("source_file")
+        .agg(F.sum("_n").alias("duplicate_ids"))
+    )
     per_file = summary.groupBy("source_file").agg(
         F.min("_first_valid").alias("_first_valid"),
         F.min("_first00").alias("_first00"),
-        F.sum("_dups").alias("duplicate_ids"),
-    )
+    ).join(dup_ids, "source_file", "left")
     header_payload = F.col("_first00.payload")
+    duplicates = F.coalesce(F.col("duplicate_ids"), F.lit(0)).cast("bigint")
     files = per_file.select(
         "source_file",
         F.col("_first00.id").alias("header_id"),
@@ -221,10 +238,8 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         strict_date(F.substring(header_payload, 15, 8)).alias("transfer_date"),
         F.substring(header_payload, 23, 3).alias("batch_seq"),
         F.col("_first_valid.record_type").alias("first_type"),
-        F.col("duplicate_ids"),
-        (
-            (F.col("duplicate_ids") == 0) & F.coalesce(F.col("_first_valid.record_type") == "00", F.lit(False))
-        ).alias("accepted"),
+        duplicates.alias("duplicate_ids"),
+        ((duplicates == 0) & F.coalesce(F.col("_first_valid.record_type") == "00", F.lit(False))).alias("accepted"),
     )
     return FeedContext(records=records, files=files)
 
