@@ -563,7 +563,7 @@ def load_log_entry(spark: SparkSession, tables_dir: str, run_kind: str = "D") ->
 
 def step_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of a successful load of every table into empty staging and target layers."""
-    d = decoded(spark, tables_dir)
+    d = materialized(spark, tables_dir)
     counts = au.layer_counts(d.tables())
     rows = au.step_audit_rows(counts, read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME))
     return rows.select(*au.AUDIT_COLUMNS)
@@ -657,7 +657,7 @@ def audit_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     path = f"{work_dir(spark, 'audit')}/step_audit_log"
     read_table(spark, tables_dir, "step_audit_log").write.mode("overwrite").parquet(path)
-    d = decoded(spark, tables_dir)
+    d = materialized(spark, tables_dir)
     rows = au.step_audit_rows(
         au.layer_counts(d.tables()), read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME)
     )
@@ -671,7 +671,7 @@ def contribution_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFram
     """Employer groups scored against the employer's usual core amount and worker count."""
     from tessera.operators.models import contribution_anomalies, group_profile
 
-    d = decoded(spark, tables_dir)
+    d = materialized(spark, tables_dir)
     return contribution_anomalies(group_profile(d.table("employer_summary"), d.table("worker_detail")))
 
 
