@@ -30,6 +30,9 @@ from tessera.functions.dates import strict_date
 VALID_TYPES = [f"{t:02d}" for t in range(12)]
 # Lines per chunk of the two-level windows.
 DEFAULT_CHUNK = 1 << 13
+# Chunks per block of the cross-chunk carry; every carry window sees at most this many rows,
+# and the per-file window over blocks sees one row per block.
+DEFAULT_BLOCK = 1 << 12
 # Tie-break order of lines inside a file.
 LINE_ORDER = ["id", "payload", "record_type"]
 
@@ -107,7 +110,9 @@ class FeedContext:
         return self.records.join(accepted, "source_file")
 
 
-def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedContext:
+def build_context(
+    parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK, chunks_per_block: int = DEFAULT_BLOCK
+) -> FeedContext:
     """Carry batch, bank and group context down every line of each file.
 
     Rules, per file in id order: bank is (7,3) of the latest 01 and folio (31,6)
@@ -161,27 +166,7 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
         F.min("line_no").alias("_first_line_no"),
     )
 
-    by_chunk = Window.partitionBy("source_file").orderBy("chunk")
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    through = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = summary.select(
-        "source_file",
-        "chunk",
-        F.last("_lhdr", ignorenulls=True).over(before).alias("_carry_hdr"),
-        F.last("_lbank", ignorenulls=True).over(before).alias("_carry_bank"),
-        F.last("_lfolio", ignorenulls=True).over(before).alias("_carry_folio"),
-        F.col("_tail"),
-        F.sum(F.when(F.col("_n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
-        F.coalesce(F.sum("_n00").over(before), F.lit(0)).alias("_carry_batches"),
-    )
-    in_segment = Window.partitionBy("source_file", "_resets").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carry = carry.withColumn("_seg_tail", F.sum("_tail").over(in_segment)).withColumn(
-        "_carry_group", F.coalesce(F.lag("_seg_tail", 1).over(by_chunk), F.lit(0))
-    ).select(
-        "source_file", "chunk", "_carry_hdr", "_carry_bank", "_carry_folio", "_carry_group", "_carry_batches"
-    )
+    carry = carried_state(summary, chunks_per_block)
 
     # Per-line pass: running values inside the chunk, then the carried-in state.
     upto = Window.partitionBy("source_file", "chunk").orderBy(*LINE_ORDER).rowsBetween(
@@ -244,6 +229,79 @@ def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedCon
     return FeedContext(records=records, files=files)
 
 
+_MARKS = ["_lhdr", "_lbank", "_lfolio"]
+
+
+def _exclusive_prefix(df: DataFrame, partition: list[str], order: str) -> DataFrame:
+    """State carried into each row from the rows before it in ``order`` within ``partition``.
+
+    Input rows hold a segment summary: last header, bank and folio marks, ``_n00``
+    (batch headers) and ``_tail`` (employer headers after the last batch header).
+    Output adds ``_p`` + mark (last non-null mark before), ``_p_batches``,
+    ``_p_has00`` and ``_p_group`` (group number reached just before the row).
+    """
+    w = Window.partitionBy(*partition).orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.select(
+        "*",
+        *[F.last(m, ignorenulls=True).over(before).alias("_p" + m) for m in _MARKS],
+        F.coalesce(F.sum("_n00").over(before), F.lit(0)).alias("_p_batches"),
+        F.sum(F.when(F.col("_n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
+    )
+    segment = Window.partitionBy(*partition, "_resets").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = out.withColumn("_seg_tail", F.sum("_tail").over(segment))
+    return out.withColumn("_p_group", F.coalesce(F.lag("_seg_tail", 1).over(w), F.lit(0))).withColumn(
+        "_p_has00", F.coalesce(F.lag("_resets", 1).over(w), F.lit(0)) > 0
+    ).drop("_resets", "_seg_tail")
+
+
+def carried_state(summary: DataFrame, chunks_per_block: int = DEFAULT_BLOCK) -> DataFrame:
+    """For each chunk, the context state at its start, from the summaries of earlier chunks.
+
+    Two levels keep every window small: chunks are grouped into blocks of
+    ``chunks_per_block``; each block is summarised by aggregation, blocks get
+    their carried-in state from a window per file over one row per block, and
+    chunks combine that with a window over the earlier chunks of their block.
+    """
+    chunks = summary.select("source_file", "chunk", *_MARKS, "_n00", "_tail").withColumn(
+        "block", F.floor(F.col("chunk") / F.lit(chunks_per_block)).cast("bigint")
+    )
+    last_reset = chunks.groupBy("source_file", "block").agg(
+        F.max(F.when(F.col("_n00") > 0, F.col("chunk"))).alias("_last_reset")
+    )
+
+    def last_mark(m: str) -> Column:
+        return F.max_by(F.col(m), F.when(F.col(m).isNotNull(), F.col("chunk")))
+
+    blocks = chunks.join(last_reset, ["source_file", "block"]).groupBy("source_file", "block").agg(
+        *[last_mark(m).alias(m) for m in _MARKS],
+        F.sum("_n00").alias("_n00"),
+        F.sum(
+            F.when(F.col("_last_reset").isNull() | (F.col("chunk") >= F.col("_last_reset")), F.col("_tail")).otherwise(0)
+        ).alias("_tail"),
+    )
+    into_block = _exclusive_prefix(blocks, ["source_file"], "block").select(
+        "source_file",
+        "block",
+        *[F.col("_p" + m).alias("_b" + m) for m in _MARKS],
+        F.col("_p_batches").alias("_b_batches"),
+        F.col("_p_group").alias("_b_group"),
+    )
+    local = _exclusive_prefix(chunks, ["source_file", "block"], "chunk").join(into_block, ["source_file", "block"])
+    return local.select(
+        "source_file",
+        "chunk",
+        F.coalesce(F.col("_p_lhdr"), F.col("_b_lhdr")).alias("_carry_hdr"),
+        F.coalesce(F.col("_p_lbank"), F.col("_b_lbank")).alias("_carry_bank"),
+        F.coalesce(F.col("_p_lfolio"), F.col("_b_lfolio")).alias("_carry_folio"),
+        F.when(F.col("_p_has00"), F.col("_p_group")).otherwise(F.col("_b_group") + F.col("_p_group")).alias("_carry_group"),
+        (F.col("_b_batches") + F.col("_p_batches")).alias("_carry_batches"),
+    )
+
+
 def header_attributes(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Each file's constant header values, from its lowest-id 00 line.
 

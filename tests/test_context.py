@@ -39,9 +39,9 @@ def landing(spark):
     return spark.createDataFrame(rows, "source_file string, line_no long, line string")
 
 
-@pytest.mark.parametrize("chunk", [1, 2, 3, 100])
-def test_context_sequence(spark, landing, chunk):
-    ctx = build_context(split_feed_lines(landing), chunk)
+@pytest.mark.parametrize("chunk,block", [(1, 2), (1, 3), (2, 2), (3, 4096), (100, 4096), (1, 1)])
+def test_context_sequence(spark, landing, chunk, block):
+    ctx = build_context(split_feed_lines(landing), chunk, block)
     got = {
         (r.source_file, r.id): (r.bank, r.folio, r.group_no)
         for r in ctx.records.select("source_file", "id", "bank", "folio", "group_no").collect()
@@ -49,7 +49,7 @@ def test_context_sequence(spark, landing, chunk):
     assert len(got) == 22
     for f in ("a.csv", "b.csv"):
         for id_, exp in EXPECTED.items():
-            assert got[(f, id_)] == exp, (f, id_, chunk)
+            assert got[(f, id_)] == exp, (f, id_, chunk, block)
 
 
 @pytest.mark.parametrize("chunk", [1, 4, 100])
@@ -76,3 +76,44 @@ def test_duplicate_id_and_missing_header_reject(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     files = {r.source_file: r.accepted for r in build_context(split_feed_lines(df), 2).files.collect()}
     assert files == {"dup.csv": False, "nohdr.csv": False}
+
+
+def _walk(types_and_values):
+    """Brute-force context of one file: the rules applied line by line in id order."""
+    out, bank, folio, group, batch = {}, None, None, 0, 0
+    for id_, t, v in types_and_values:
+        if t == "00":
+            bank, folio, group, batch = None, None, 0, batch + 1
+        elif t == "01":
+            bank = v
+        elif t == "02":
+            folio, group = v, group + 1
+        out[id_] = (bank, folio, group, batch)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_context_random_against_walk(spark, seed):
+    rnd = random.Random(seed)
+    rows, expected = [], {}
+    for f in ("x.csv", "y.csv", "z.csv"):
+        seq, id_ = [], 0
+        for _ in range(rnd.randint(20, 60)):
+            id_ += rnd.choice([1, 1, 1, 2, 5])  # gaps in ids
+            t = rnd.choice(["00", "01", "02", "02", "03", "03", "03", "07"])
+            v = f"{rnd.randint(0, 999):03d}" if t == "01" else f"{rnd.randint(0, 999999):06d}"
+            fields = {"b": (7, v)} if t == "01" else ({"f": (31, v)} if t == "02" else {})
+            seq.append((id_, t, v))
+            rows.append((f, len(rows) + 1, f"{id_}^{t}^{_payload(**fields)}"))
+        expected[f] = _walk(seq)
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    for chunk, block in [(4, 2), (7, 3), (1000, 4096)]:
+        ctx = build_context(split_feed_lines(df), chunk, block)
+        got = {
+            (r.source_file, r.id): (r.bank, r.folio, r.group_no, r.batch_no)
+            for r in ctx.records.select("source_file", "id", "bank", "folio", "group_no", "batch_no").collect()
+        }
+        for f, per_id in expected.items():
+            for id_, exp in per_id.items():
+                assert got[(f, id_)] == exp, (f, id_, chunk, block)
