@@ -61,22 +61,39 @@ def distinct_lines(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFr
 
 
 def number_in_file(
-    df: DataFrame, order: list[str], name: str = "ordinal", chunk: str = "chunk"
+    df: DataFrame,
+    order: list[str],
+    name: str = "ordinal",
+    chunk: str = "chunk",
+    chunks_per_block: int = 1 << 12,
 ) -> DataFrame:
     """Add a 1..n ``name`` per ``source_file`` in ``order``, chunk by chunk.
 
     Rows are numbered inside their ``(source_file, chunk)`` and shifted by the
-    row count of the file's earlier chunks, so no file is ordered on one task.
-    ``order`` must sort rows of a lower chunk first.
+    row count of the file's earlier chunks. The shift is a two-level prefix sum
+    (chunks within blocks, blocks within the file), so no window sees more than
+    ``chunks_per_block`` rows and no file is ordered on one task. ``order``
+    must sort rows of a lower chunk first.
     """
     in_chunk = Window.partitionBy("source_file", chunk).orderBy(*order)
     numbered = df.withColumn("_rn", F.row_number().over(in_chunk))
-    counts = df.groupBy("source_file", chunk).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("source_file").orderBy(chunk).rowsBetween(
+    counts = (
+        df.groupBy("source_file", chunk)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_block", F.floor(F.col(chunk) / F.lit(chunks_per_block)).cast("bigint"))
+    )
+    blocks = counts.groupBy("source_file", "_block").agg(F.sum("_rows").alias("_block_rows"))
+    earlier_blocks = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "source_file", "_block", F.coalesce(F.sum("_block_rows").over(earlier_blocks), F.lit(0)).alias("_block_offset")
+    )
+    earlier_chunks = Window.partitionBy("source_file", "_block").orderBy(chunk).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
-        "source_file", chunk, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+        "source_file", chunk, "_block", F.coalesce(F.sum("_rows").over(earlier_chunks), F.lit(0)).alias("_in_block")
+    ).join(blocks, ["source_file", "_block"]).select(
+        "source_file", chunk, (F.col("_block_offset") + F.col("_in_block")).alias("_offset")
     )
     return (
         numbered.join(offsets, ["source_file", chunk])

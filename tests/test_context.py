@@ -52,10 +52,10 @@ def test_context_sequence(spark, landing, chunk, block):
             assert got[(f, id_)] == exp, (f, id_, chunk, block)
 
 
-@pytest.mark.parametrize("chunk", [1, 4, 100])
-def test_ordinals_dense(spark, landing, chunk):
+@pytest.mark.parametrize("chunk,block", [(1, 2), (1, 4096), (4, 1), (100, 3)])
+def test_ordinals_dense(spark, landing, chunk, block):
     lines = distinct_lines(split_feed_lines(landing), chunk)
-    out = number_in_file(lines, ["id", "payload", "record_type"]).filter(F.col("source_file") == "a.csv")
+    out = number_in_file(lines, ["id", "payload", "record_type"], chunks_per_block=block).filter(F.col("source_file") == "a.csv")
     pairs = sorted((r.id, r.ordinal) for r in out.collect())
     assert pairs == [(i, i) for i in range(1, 12)]
 
