@@ -115,7 +115,7 @@ def payment_history(validation: DataFrame) -> DataFrame:
     )
 
 
-def train_late_payment_model(history: DataFrame, seed: int = 7):
+def train_late_payment_model(history: DataFrame):
     """Fit a logistic regression of 'some payment that month was late' on the history features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

@@ -53,7 +53,7 @@ from tessera.operators import analytics as an
 from tessera.operators import audit as au
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
-from tessera.session import checkpoint_root, materialize, reliable_checkpoint, work_dir
+from tessera.session import materialize, reliable_checkpoint, work_dir
 from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
 
 # Processing time stamped on decoded rows when the caller gives none.
@@ -679,6 +679,5 @@ def late_payment_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-payment probability of each employer's next payment, from a classifier fit on past validations."""
     from tessera.operators.models import next_payment_risk, payment_history, train_late_payment_model
 
-    history = payment_history(decoded(spark, tables_dir).table("payment_validation"))
-    history = history.checkpoint(eager=True) if checkpoint_root(spark) else history
+    history = materialize(payment_history(materialized(spark, tables_dir).table("payment_validation")), "history")
     return next_payment_risk(history, train_late_payment_model(history))
