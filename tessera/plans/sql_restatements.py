@@ -238,7 +238,7 @@ SELECT p.file_name, p.received_at,
           AND left(l.file_name, length(l.file_name) - 4) = 'FECH' || split_part(p.file_name, '.', 1)) AS control_file
 FROM pending p"""
 
-ORACLE_SQL = {
+SQL_BY_JOB = {
     "feed_scan": FEED_SCAN_SQL,
     "multi_file_scan": MULTI_FILE_SCAN_SQL,
     "route_records": ROUTE_RECORDS_SQL,

@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.plans import queries as q
-from tessera.plans.reference_sql import ORACLE_SQL
+from tessera.plans.sql_restatements import SQL_BY_JOB
 
 from .conftest import rows_of_duckdb, rows_of_spark, tables_dir
 
@@ -35,5 +35,5 @@ JOBS = {
 def test_job_matches_sql(spark, data_root, folder, name):
     path = tables_dir(data_root, folder)
     df = JOBS[name](spark, path)
-    expected = rows_of_duckdb(ORACLE_SQL[name], path, df.columns)
+    expected = rows_of_duckdb(SQL_BY_JOB[name], path, df.columns)
     assert rows_of_spark(df) == expected
