@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import digits_or_zero, implied_decimal
+from tessera.operators.components import connected_components
 from tessera.operators.reconcile import MONEY, SUMMARY_CORE, SUMMARY_RETIREMENT, WORKER_CORE, WORKER_RETIREMENT
 
 
@@ -307,37 +308,20 @@ def employer_table(merged: DataFrame) -> DataFrame:
     return merged.select("cve_reg_patronal", *[F.col(f"attrs.{a}").alias(a) for a in EMPLOYER_ATTRIBUTES], "first_seen", "last_seen")
 
 
-def identity_groups(headers: DataFrame, checkpoint, max_rounds: int = 64) -> DataFrame:
-    """Connected components of registrations linked by a shared tax id.
+def identity_groups(headers: DataFrame) -> DataFrame:
+    """Registrations of one firm: connected components of registrations that share a tax id.
 
-    Min-label propagation over the bipartite registration-tax id graph: each
-    round, every tax id takes the least label of its registrations and every
-    registration the least label of its tax ids. Rounds stop when no label
-    changes; ``checkpoint`` cuts the lineage after each round so that a long
-    chain stays a short plan and survives lost executors.
+    Every registration is linked to the smallest one with the same tax id, which joins the same registrations as
+    linking all pairs would. A registration without a tax id in common with another is a group of its own.
     """
-    nodes = headers.select("cve_reg_patronal").filter(F.col("cve_reg_patronal").isNotNull()).distinct()
-    edges = (
-        headers.filter(F.col("cve_reg_patronal").isNotNull() & F.col("rfc_patron").isNotNull())
-        .select("cve_reg_patronal", "rfc_patron")
+    known = headers.filter(F.col("cve_reg_patronal").isNotNull()).select("cve_reg_patronal", "rfc_patron").distinct()
+    first = known.filter(F.col("rfc_patron").isNotNull()).groupBy("rfc_patron").agg(F.min("cve_reg_patronal").alias("first"))
+    groups = connected_components(known.join(first, "rfc_patron"), "cve_reg_patronal", "first")
+    labels = (
+        known.select("cve_reg_patronal")
         .distinct()
+        .join(groups, F.col("cve_reg_patronal") == F.col("node"), "left")
+        .select("cve_reg_patronal", F.coalesce("component", "cve_reg_patronal").alias("group_key"))
     )
-    edges = checkpoint(edges)
-    labels = checkpoint(nodes.select("cve_reg_patronal", F.col("cve_reg_patronal").alias("label")))
-    for _ in range(max_rounds):
-        by_rfc = edges.join(labels, "cve_reg_patronal").groupBy("rfc_patron").agg(F.min("label").alias("rfc_label"))
-        via = edges.join(by_rfc, "rfc_patron").groupBy("cve_reg_patronal").agg(F.min("rfc_label").alias("via"))
-        updated = labels.join(via, "cve_reg_patronal", "left").select(
-            "cve_reg_patronal",
-            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("via"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = checkpoint(updated)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "cve_reg_patronal", F.col("label").alias("group_key"), F.col("group_size").cast("bigint")
-    )
+    sizes = labels.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_key").select("cve_reg_patronal", "group_key", "group_size")

@@ -53,7 +53,7 @@ from tessera.operators import analytics as an
 from tessera.operators import audit as au
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
-from tessera.session import materialize, reliable_checkpoint, work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
 
 # Processing time stamped on decoded rows when the caller gives none.
@@ -503,7 +503,7 @@ def employer_latest_attributes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def employer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.identity_groups(_unpaid_headers(spark, tables_dir), reliable_checkpoint(spark))
+    return an.identity_groups(_unpaid_headers(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- registries

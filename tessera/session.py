@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders written by materialize in this process, by the DataFrame that reads them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
@@ -34,16 +38,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(spark: SparkSession):
-    """A function that checkpoints a DataFrame to the shared folder, cutting its lineage."""
-    checkpoint_root(spark)
-
-    def cut(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
-
-    return cut
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -51,6 +45,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     readers prune columns and push filters down to the files.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _written[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Delete the files behind DataFrames that ``materialize`` returned, once nothing reads them any more."""
+    for copy in copies:
+        path = _written.pop(copy, None)
+        if path:
+            jvm = copy.sparkSession._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(copy.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
