@@ -88,10 +88,10 @@ def canonical_lines(text: Column) -> Column:
     A copyright line begins, signs and comment marks aside, with "copyright" or "(c)" and names a year.
     """
     out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}(\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", "")
-    out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
+    out = F.concat(F.lit(" "), F.replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for other, kept in SPELLINGS.items():
-        out = F.regexp_replace(out, rf"\b{other}\b", kept) if " " in other else F.replace(out, F.lit(f" {other} "), F.lit(f" {kept} "))
-    return F.filter(F.transform(F.split(out, "\n"), F.trim), lambda line: line != "")
+        out = F.replace(out, F.lit(f" {other} "), F.lit(f" {kept} "))
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _digest(canonical: Column) -> Column:
