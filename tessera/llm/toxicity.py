@@ -18,8 +18,9 @@ from tessera.llm.words import mix, slices
 
 FEATURES = 1 << 18
 GRAM_BYTES = (3, 4, 5)
-SAMPLE_PER_CLASS = 2000
+SAMPLE_PER_CLASS = 1500
 MIN_TEXTS = 5
+BLOCK_TEXTS = 100
 REJECT_FROM = 0.7
 
 
@@ -47,45 +48,50 @@ def gram_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(np.concatenate(own))
 
 
-def fit(grams: list[np.ndarray], toxic: np.ndarray, toxic_share: float, rounds: int = 100, penalty: float = 0.1) -> Classifier:
+def fit(grams: list[np.ndarray], toxic: np.ndarray, rounds: int = 60, penalty: float = 0.1) -> Classifier:
     """Learn weights from texts' n-gram sets and their 0/1 labels.
 
-    ``toxic_share`` is the share of toxic texts to expect, which the sample need not have. With labels of one class
-    only, every text gets that share as its score.
+    Scores take toxic and clean texts as equally likely, whatever the sample holds of each. With labels of one class
+    only, every text scores 0.5.
     """
-    share = float(np.clip(toxic_share, 1e-6, 1 - 1e-6))
-    prior = float(np.log(share / (1 - share)))
-    if len(set(toxic.tolist())) < 2:
-        return Classifier(np.zeros(FEATURES), prior)
-    sizes = np.array([len(g) for g in grams])
-    index, row = np.concatenate(grams), np.repeat(np.arange(len(grams)), sizes)
-    in_toxic = np.bincount(index, toxic[row], FEATURES)
-    in_clean = np.bincount(index, 1 - toxic[row], FEATURES)
+    if len({label for label, g in zip(toxic.tolist(), grams, strict=True) if len(g)}) < 2:
+        return Classifier(np.zeros(FEATURES), 0.0)
+    grams, toxic = [g for g in grams if len(g)], toxic[[len(g) > 0 for g in grams]]
+    n, blocks = len(grams), range(0, len(grams), BLOCK_TEXTS)
+
+    def per_gram(texts: np.ndarray) -> np.ndarray:
+        """For every n-gram, the sum of the values of the texts that hold it."""
+        total = np.zeros(FEATURES)
+        for k in blocks:
+            own = grams[k : k + BLOCK_TEXTS]
+            total += np.bincount(np.concatenate(own), np.repeat(texts[k : k + BLOCK_TEXTS], [len(g) for g in own]), FEATURES)
+        return total
+
+    def per_text(weights: np.ndarray) -> np.ndarray:
+        return np.array([weights[g].sum() for g in grams])
+
+    in_toxic, in_clean = per_gram(toxic), per_gram(1 - toxic)
     ratio = np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((in_clean + 1) / ((1 - toxic).sum() + 2))
     ratio[in_toxic + in_clean < MIN_TEXTS] = 0
-    used = ratio[index] != 0
-    index, row = index[used], row[used]
-    value = ratio[index]
+    grams = [g[ratio[g] != 0] for g in grams]
 
     # Accelerated gradient descent on the mean logistic loss. Power iteration finds the curvature, and so the step.
-    n = len(grams)
-    direction = np.abs(ratio) / max(np.linalg.norm(ratio), 1e-12)
+    direction, curvature = np.abs(ratio) / max(np.linalg.norm(ratio), 1e-12), 0.0
     for _ in range(12):
-        direction = np.bincount(index, value * np.bincount(row, value * direction[index], n)[row], FEATURES)
+        direction = ratio * per_gram(per_text(ratio * direction))
         curvature = np.linalg.norm(direction)
         direction /= max(curvature, 1e-12)
     step = 1 / (0.3 * curvature / n + penalty / n + 0.25)
     weights, bias = np.zeros(FEATURES), 0.0
     ahead, ahead_bias = weights, bias
     for k in range(rounds):
-        odds = np.bincount(row, value * ahead[index], n) + ahead_bias
-        error = 1 / (1 + np.exp(-np.clip(odds, -50, 50))) - toxic
-        new = ahead - step * (np.bincount(index, value * error[row], FEATURES) + penalty * ahead) / n
+        error = 1 / (1 + np.exp(-np.clip(per_text(ratio * ahead) + ahead_bias, -50, 50))) - toxic
+        new = ahead - step * (ratio * per_gram(error) + penalty * ahead) / n
         new_bias = ahead_bias - step * error.mean()
         ahead, ahead_bias = new + k / (k + 3) * (new - weights), new_bias + k / (k + 3) * (new_bias - bias)
         weights, bias = new, new_bias
     sample_odds = np.log(toxic.sum() / (1 - toxic).sum())
-    return Classifier(weights * ratio, float(bias + prior - sample_odds))
+    return Classifier(weights * ratio, float(bias - sample_odds))
 
 
 def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> Classifier:
@@ -93,12 +99,10 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
 
     Takes up to ``SAMPLE_PER_CLASS`` documents of each class, picked by a hash of ``doc_id``, and their whole texts.
     ``labels`` has ``doc_id`` and ``toxic``; rows where either is null or ``toxic`` is neither 0 nor 1 are left out,
-    and of repeated ones the larger label counts. ``usable`` can hold further labels back. The share of toxic
-    documents is taken from all usable labels. With no usable label, every text scores 0.5.
+    and of repeated ones the larger label counts. ``usable`` can hold further labels back.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     known = (known if usable is None else known.where(usable)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = known.agg(F.avg("toxic")).first()[0]
     order = F.xxhash64("doc_id")
     picked = {
         r.doc_id: r.toxic for k in (0, 1) for r in known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(SAMPLE_PER_CLASS).collect()
@@ -107,7 +111,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
     sample = chosen.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_grams, "doc_id long, grams array<int>").toArrow()
     grams = [g.values.to_numpy() for g in sample.column("grams")]
     toxic = np.array([picked[i] for i in sample.column("doc_id").to_pylist()], float)
-    return fit(grams, toxic, 0.5 if share is None else share)
+    return fit(grams, toxic)
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
