@@ -7,11 +7,9 @@ rows, to a single task.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.reconcile import MONEY, SUMMARY_CORE
@@ -54,7 +52,7 @@ def contribution_anomalies(profile: DataFrame, threshold: float = 3.5, min_group
     )
     scored = dev.join(spread, "cve_reg_patronal")
 
-    def z(d: str, s: str) -> F.Column:
+    def z(d: str, s: str) -> Column:
         # 1.4826 turns a median absolute deviation into a normal-equivalent standard deviation.
         return F.col(d) / F.greatest(F.col(s) * 1.4826, F.lit(0.05))
 
@@ -92,7 +90,7 @@ def payment_history(validation: DataFrame) -> DataFrame:
         F.sum(F.when(late_days > 0, 1).otherwise(0)).alias("late"),
         F.sum(F.greatest(late_days, F.lit(0))).alias("days_late"),
         F.avg(F.log1p(F.col("imp_tdep_cta_imss_cuatro").cast("double"))).alias("log_deposit"),
-        F.avg(F.datediff("fec_limite_pago", F.to_date(F.concat(F.col("num_periodo_pago"), F.lit("01")), "yyyyMMdd"))).alias(
+        F.avg(F.datediff("fec_limite_pago", F.try_to_date(F.concat(F.col("num_periodo_pago"), F.lit("01")), "yyyyMMdd"))).alias(
             "deadline_slack"
         ),
     )
@@ -115,14 +113,21 @@ def payment_history(validation: DataFrame) -> DataFrame:
     )
 
 
-def train_late_payment_model(history: DataFrame):
+def train_late_payment_model(history: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression of 'some payment that month was late' on the history features."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, lr]).fit(history)
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(history)
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(rows)
 
 
-def next_payment_risk(history: DataFrame, model) -> DataFrame:
+def late_probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability of a late payment, as an expression over the feature columns."""
+    odds = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients, strict=True):
+        odds = odds + F.col(name) * F.lit(float(weight))
+    return 1 / (1 + F.exp(-odds))
+
+
+def next_payment_risk(history: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each employer's probability that its next payment misses the deadline, from all its months so far."""
     totals = history.groupBy("cve_reg_patronal").agg(
         F.max("month").alias("last_month"),
@@ -141,12 +146,11 @@ def next_payment_risk(history: DataFrame, model) -> DataFrame:
         "log_deposit",
         "deadline_slack",
     )
-    scored = model.transform(current)
-    return scored.select(
+    return current.withColumn("late_probability", late_probability(model)).select(
         "cve_reg_patronal",
         "last_month",
         F.col("prior_payments").cast("bigint").alias("payments_seen"),
         "prior_late_rate",
-        vector_to_array(F.col("probability")).getItem(1).alias("late_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_late"),
+        "late_probability",
+        (F.col("late_probability") > 0.5).alias("predicted_late"),
     )

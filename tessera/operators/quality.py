@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.context import VALID_TYPES
@@ -19,7 +19,7 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """One row per quarantined ``(source_file, line_no)`` with its ``reason``.
+    """One row per quarantined ``(source_file, line_no)`` with its ``reason`` and text, and whether its file has a header.
 
     ``unsplittable``: fewer than two '^'; ``bad_id``: id not ASCII digits;
     ``bad_type``: type not 00-11; ``duplicate_id``: another different valid line
@@ -46,9 +46,30 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     )
     reasons = F.array(*[F.lit(r) for r in REASONS])
     return (
-        lines.select("source_file", "line_no", rank.alias("_rank"))
+        lines.select("source_file", "line_no", "line", rank.alias("_rank"), F.coalesce("_headed", F.lit(False)).alias("has_header"))
         .filter(F.col("_rank").isNotNull())
         .groupBy("source_file", "line_no")
-        .agg(F.min("_rank").alias("_rank"))
-        .select("source_file", "line_no", F.element_at(reasons, F.col("_rank") + 1).alias("reason"))
+        .agg(F.min(F.struct("_rank", "line")).alias("_first"), F.min("has_header").alias("has_header"))
+        .select(
+            "source_file", "line_no", F.element_at(reasons, F.col("_first._rank") + 1).alias("reason"), "_first.line", "has_header"
+        )
+    )
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Lines per file and reason, with the first of them, and whether the whole file is rejected."""
+    per_reason = quarantined.groupBy("source_file", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min(F.struct("line_no", "line")).alias("first"),
+        F.max(~F.col("has_header") | (F.col("reason") == "duplicate_id")).alias("rejects"),
+    )
+    # A file has one row per reason here, so this window is short.
+    rejected = F.max("rejects").over(Window.partitionBy("source_file"))
+    return per_reason.select(
+        "source_file",
+        "reason",
+        "lines",
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("first.line").alias("first_line"),
+        rejected.alias("file_rejected"),
     )

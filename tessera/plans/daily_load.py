@@ -160,7 +160,7 @@ def run_daily_load(
     ``reports/<file>``, ``control``, and the run's ``load_log`` and
     ``step_audit_log`` (created from the given tables on first use, then
     appended). Outcome is SKIPPED (already loaded), REJECTED (structure broken)
-    or the file's verdict: OK, MISMATCH or NO_CONTROL.
+    or the file's verdict: OK, MISMATCH or NO_CONTROL. A run without a file to load leaves every table as it was.
     """
     root = root.rstrip("/")
     log = _table_or(spark, f"{root}/load_log", load_log)
@@ -175,7 +175,7 @@ def run_daily_load(
         log.select(F.col("nom_archivo").alias("_stem")).distinct(), file_stem(F.col("source_file")) == F.col("_stem")
     ).select("source_file")
     skipped = skipped_by_registry.unionByName(skipped_by_log).distinct()
-    todo = landing.join(F.broadcast(skipped), "source_file", "left_anti")
+    todo = only_feed_files(landing).join(skipped, "source_file", "left_anti")
 
     decoded = checkpointed(prepare(todo, fecha_proceso))
     ctx_files = decoded.context.files
@@ -195,26 +195,27 @@ def run_daily_load(
         return spark.createDataFrame([], "source_file string, transfer_date date, outcome string, loaded_records bigint")
 
     accepted = ctx_files.filter("accepted").select("source_file")
-    staged = stage_and_promote(spark, todo, root, fecha_proceso, accepted, decoded)
-    tables = {n: staged.store.staged(n) for n in TABLE_NAMES}
-    rec = reconcile(decoded, control_lines, tables)
-    write_reports(rec.report, f"{root}/reports", header=True)
-    au.control_normalise(control_lines, fecha_proceso.date()).write.mode("overwrite").parquet(f"{root}/control")
-
-    if accepted.limit(1).count() > 0:
-        counts = staged.counts.groupBy("table_name", F.when(F.col("layer") == "staging", "lt").otherwise("te").alias("des_capa")).agg(
-            F.sum("rows_written").cast("bigint").alias("num_registros")
-        )
+    verdicts = spark.createDataFrame([], "source_file string, _status string")
+    loaded_rows = spark.createDataFrame([], "source_file string, loaded_records bigint")
+    if not accepted.isEmpty():
+        staged = stage_and_promote(spark, todo, root, fecha_proceso, accepted, decoded)
+        tables = {n: staged.store.staged(n) for n in TABLE_NAMES}
+        rec = reconcile(decoded, control_lines, tables)
+        write_reports(rec.report, f"{root}/reports", header=True)
+        au.control_normalise(control_lines, fecha_proceso.date()).write.mode("overwrite").parquet(f"{root}/control")
+        layer = F.when(F.col("layer") == "staging", "lt").otherwise("te").alias("des_capa")
+        counts = staged.counts.groupBy("table_name", layer).agg(F.sum("rows_written").cast("bigint").alias("num_registros"))
         append_audit(spark, audit_path, au.step_audit_rows(counts, catalog, run))
         _append(au.load_log_rows(rec.files, rec.loaded, fecha_proceso, run_kind), f"{root}/load_log")
+        verdicts = rec.verdict.select("source_file", F.col("status").alias("_status"))
+        loaded_rows = rec.loaded
 
     headers = ctx_files.select("source_file", "transfer_date", "accepted")
-    verdicts = rec.verdict.select("source_file", F.col("status").alias("_status"))
     out = (
         files.join(headers, "source_file", "left")
         .join(skipped.withColumn("_skipped", F.lit(True)), "source_file", "left")
         .join(verdicts, "source_file", "left")
-        .join(rec.loaded, "source_file", "left")
+        .join(loaded_rows, "source_file", "left")
     )
     skipped_flag = F.coalesce(F.col("_skipped"), F.lit(False))
     outcome = (

@@ -47,6 +47,7 @@ from tessera.operators.context import (
 from tessera.operators.enrich import folio_number
 from tessera.operators.layout import Field, raw_slices, sl
 from tessera.operators.quality import quarantine
+from tessera.operators.quality import quarantine_summary as summarise_quarantine
 from tessera.operators.reconcile import MONEY, WORKER_CORE, WORKER_RETIREMENT, SUMMARY_CORE
 from tessera.operators.repeating import FIRST_SLOT, SLOT_COUNT, SLOT_WIDTH, unpivot_slots, slot_fields
 from tessera.operators import analytics as an
@@ -54,7 +55,14 @@ from tessera.operators import audit as au
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
 from tessera.session import materialize, work_dir
-from tessera.sources.feed import only_control_files, only_feed_files, split_control_lines, split_feed_lines
+from tessera.sources.feed import (
+    lines_of_files,
+    only_control_files,
+    only_feed_files,
+    split_control_lines,
+    split_feed_lines,
+    with_text,
+)
 
 # Processing time stamped on decoded rows when the caller gives none.
 DEFAULT_RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -415,15 +423,37 @@ def amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconciliation(spark, tables_dir).report
+    """Computed against declared totals, also exported as one pipe-delimited text per file."""
+    from tessera.sinks.export import write_reports
+
+    report = materialize(reconciliation(spark, tables_dir).report, "report")
+    write_reports(report, f"{work_dir(spark, 'report-files')}/reports", header=True)
+    return report
 
 
 def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation(spark, tables_dir).verdict.drop("control_file")
 
 
+def _stored_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(quarantine(parsed(spark, tables_dir)), "quarantine")
+
+
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(parsed(spark, tables_dir))
+    """Quarantined lines with their reason, as stored with their text."""
+    return _stored_quarantine(spark, tables_dir).select("source_file", "line_no", "reason")
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per file and reason, with an example, to triage rejected deliveries."""
+    return summarise_quarantine(_stored_quarantine(spark, tables_dir))
+
+
+def encoded_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines of whole files in different text encodings; unreadable files are stored apart with a reason."""
+    files = with_text(read_table(spark, tables_dir, "encoded_files"))
+    materialize(files.where("reason IS NOT NULL").select("file_name", "reason"), "unreadable-files")
+    return materialize(lines_of_files(files.where("reason IS NULL")), "encoded-landing")
 
 
 def worker_paid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,7 +579,8 @@ def step_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def control_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return au.control_normalise(read_table(spark, tables_dir, "control_lines"), DEFAULT_RUN_TIME.date())
+    """The stored control table."""
+    return materialize(au.control_normalise(read_table(spark, tables_dir, "control_lines"), DEFAULT_RUN_TIME.date()), "control")
 
 
 def constrained_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,15 +588,26 @@ def constrained_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_log_entry(spark: SparkSession, tables_dir: str, run_kind: str = "D") -> DataFrame:
+    """The rows appended to the load log, one per loaded file."""
     r = reconciliation(spark, tables_dir)
-    return au.load_log_rows(r.files, r.loaded, DEFAULT_RUN_TIME, run_kind)
+    rows = materialize(au.load_log_rows(r.files, r.loaded, DEFAULT_RUN_TIME, run_kind), "load-log-rows")
+    path = f"{work_dir(spark, 'load-log')}/load_log"
+    read_table(spark, tables_dir, "load_log").write.parquet(path)
+    rows.write.mode("append").parquet(path)
+    return rows
 
 
 def step_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit rows of a successful load of every table into empty staging and target layers."""
+    """Audit rows of a successful load of every table into empty layers, as appended to the audit table."""
+    from tessera.plans.daily_load import append_audit
+
     d = materialized(spark, tables_dir)
     counts = au.layer_counts(d.tables())
     rows = au.step_audit_rows(counts, read_table(spark, tables_dir, "error_catalog"), au.RunInfo.default(DEFAULT_RUN_TIME))
+    rows = materialize(rows, "audit-rows")
+    path = f"{work_dir(spark, 'step-audit')}/step_audit_log"
+    read_table(spark, tables_dir, "step_audit_log").write.parquet(path)
+    append_audit(spark, path, rows)
     return rows.select(*au.AUDIT_COLUMNS)
 
 

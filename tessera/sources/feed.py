@@ -25,8 +25,8 @@ LANDING_SCHEMA = StructType(
 
 # Field separator of feed and control lines.
 SEPARATOR = "^"
-FEED_GLOB = "*.{csv,CSV}"
-CONTROL_GLOB = "*.{txt,TXT}"
+FEED_GLOB = "*.[cC][sS][vV]"
+CONTROL_GLOB = "*.[tT][xX][tT]"
 # Names of the seven control-file fields, in file order.
 CONTROL_FIELDS = [
     "tipo_registro",
@@ -39,14 +39,14 @@ CONTROL_FIELDS = [
 ]
 
 
-
-def read_landing_text(spark: SparkSession, path: str, glob: str = FEED_GLOB) -> DataFrame:
-    """Read every delivered text file under ``path`` matching ``glob`` in one scan.
+def read_landing_text(spark: SparkSession, path: str, glob: str = FEED_GLOB, encoding: str = "UTF-8") -> DataFrame:
+    """Read every delivered text file under ``path`` matching ``glob`` in one scan, in the given text ``encoding``.
 
     ``source_file`` is the file's name and ``line_no`` the 1-based physical line
     number. Line numbers are computed without putting a whole file on one task:
     rows of one file split are numbered in read order, and each split is offset
-    by the line count of the earlier splits of the same file.
+    by the line count of the earlier splits of the same file. Files of one name in
+    different folders are deliveries of one file, each numbered from 1.
     """
     raw = (
         spark.read.option("pathGlobFilter", glob)
@@ -54,25 +54,51 @@ def read_landing_text(spark: SparkSession, path: str, glob: str = FEED_GLOB) ->
         .text(path)
         .select(
             F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("line"),
+            F.decode(F.col("value").cast("binary"), encoding).alias("line"),
         )
     )
-    in_block = Window.partitionBy("source_file", "_block").orderBy("_pos")
+    in_block = Window.partitionBy("_path", "_block").orderBy("_pos")
     numbered = raw.withColumn("_n", F.row_number().over(in_block))
-    blocks = numbered.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(
+    blocks = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    return numbered.join(offsets, ["source_file", "_block"]).select(
+    return numbered.join(offsets, ["_path", "_block"]).select(
         "source_file",
         (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"),
         "line",
     )
 
 
+def with_text(files: DataFrame) -> DataFrame:
+    """Whole delivered files ``(file_name, charset, content)`` with their ``text``, or the ``reason`` why there is none.
+
+    ``charset`` is UTF-8 or ISO-8859-1 in any letter case; null means UTF-8.
+    """
+    charset = F.upper(F.coalesce("charset", F.lit("UTF-8")))
+    utf8 = F.col("content").cast("string")
+    text = F.when((charset == "UTF-8") & F.is_valid_utf8(utf8), utf8).when(
+        charset == "ISO-8859-1", F.decode("content", "ISO-8859-1")
+    )
+    reason = F.when(~charset.isin("UTF-8", "ISO-8859-1"), "unknown_charset").when(text.isNull(), "bad_bytes")
+    return files.select("file_name", text.alias("text"), reason.alias("reason"))
+
+
+def lines_of_files(readable: DataFrame) -> DataFrame:
+    """Landing lines of the files of :func:`with_text`, without their LF or CR LF.
+
+    What follows the last line end is a line only if it isn't empty.
+    """
+    lines = F.split("text", "\r?\n", -1)
+    rows = readable.select(F.col("file_name").alias("source_file"), F.size(lines).alias("_n"), F.posexplode(lines).alias("_at", "line"))
+    ended = (F.col("_at") == F.col("_n") - 1) & (F.col("line") == "")
+    return rows.where(~ended).select("source_file", (F.col("_at") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def split_feed_lines(landing: DataFrame) -> DataFrame:
     """Cut each line at its first two '^' into ``id``, ``record_type`` and ``payload``.
 

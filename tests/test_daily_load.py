@@ -30,7 +30,7 @@ def _snapshot(spark, root):
     for part in ("load_log", "step_audit_log"):
         out[part] = spark.read.parquet(f"{root}/{part}").count()
     for table in ("worker_detail", "payment", "worker_incident"):
-        out[table] = spark.read.parquet(f"{root}/target/{table}").count()
+        out[table] = [spark.read.parquet(f"{root}/{layer}/{table}").count() for layer in ("staging", "target")]
     return out
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quality import quarantine
 from tessera.plans import queries as q
-from tessera.sources.feed import read_landing_text, split_control_lines, split_feed_lines
+from tessera.sources.feed import lines_of_files, read_landing_text, split_control_lines, split_feed_lines, with_text
 
 PAYLOAD = " " * 348
 
@@ -83,3 +83,21 @@ def test_scan_prunes_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = q.carry_context(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_file:string,line:string>" in plan
+
+
+def test_same_named_files_and_latin_1_text(spark, tmp_path):
+    for folder, letters in (("a", "Ñ1\nx2\n"), ("b", "Ñ1\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "feed.Csv").write_bytes(letters.encode("latin-1"))
+    rows = read_landing_text(spark, str(tmp_path), encoding="ISO-8859-1").collect()
+    assert sorted((r.source_file, r.line_no, r.line) for r in rows) == [("feed.Csv", 1, "Ñ1"), ("feed.Csv", 1, "Ñ1"), ("feed.Csv", 2, "x2")]
+
+
+def test_whole_files_in_several_encodings(spark):
+    text = "1^Ñ\r\n\n2^b"
+    files = [("u", None, text.encode()), ("l", "iso-8859-1", (text + "\n").encode("latin-1")), ("bad", "utf-8", b"\xd1"), ("odd", "EBCDIC", b"a")]
+    read = with_text(spark.createDataFrame(files, "file_name string, charset string, content binary"))
+    assert {r.file_name: r.reason for r in read.collect()} == {"u": None, "l": None, "bad": "bad_bytes", "odd": "unknown_charset"}
+    lines = lines_of_files(read.where("reason IS NULL")).collect()
+    want = [(1, "1^Ñ"), (2, ""), (3, "2^b")]
+    assert all(sorted((r.line_no, r.line) for r in lines if r.source_file == f) == want for f in "ul")

@@ -1,13 +1,15 @@
 """Reports checked against brute-force versions computed in Python from the same decoded tables."""
 
+import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import analytics as an
-from tessera.operators.models import FEATURES, payment_history, train_late_payment_model
+from tessera.operators.models import late_probability, payment_history, train_late_payment_model
 from tessera.plans import queries as q
 
 
@@ -92,17 +94,26 @@ def test_identity_groups_brute_force(spark, folder):
     assert got == want
 
 
-def test_late_payment_classifier_beats_base_rate_on_held_out_months(spark, folder):
-    history = payment_history(q.materialized(spark, folder).table("payment_validation"))
-    months = sorted(r.month for r in history.select("month").distinct().collect())
-    cut = months[len(months) // 2]
-    train, test = history.filter(F.col("month") < cut), history.filter(F.col("month") >= cut)
-    model = train_late_payment_model(train)
-    scored = model.transform(test).select("label", "prediction").collect()
-    assert scored
-    accuracy = sum(r.label == r.prediction for r in scored) / len(scored)
-    base = train.agg(F.avg("label")).first()[0]
-    majority = 1.0 if base >= 0.5 else 0.0
-    baseline = sum(r.label == majority for r in scored) / len(scored)
-    assert accuracy >= baseline - 0.02
-    assert set(FEATURES) <= set(history.columns)
+def test_late_payment_classifier_ranks_habitual_late_payers_first(spark):
+    chance, rows = random.Random(8), []
+    for employer in range(60):
+        for month in range(1, 13):
+            late = chance.random() < (0.8 if employer % 2 else 0.1)
+            due = dt.date(2024, month, 17)
+            paid = due + dt.timedelta(days=9 if late else -2)
+            rows.append((f"E{employer:02d}", paid, due, 100.0, "badone" if month == 3 else f"2024{month:02d}"))
+    columns = "cve_reg_patronal string, fec_pago date, fec_limite_pago date, imp_tdep_cta_imss_cuatro double, num_periodo_pago string"
+    history = payment_history(spark.createDataFrame(rows, columns))
+    cut = dt.date(2024, 8, 1)
+    model = train_late_payment_model(history.filter(F.col("month") < cut))
+    scored = history.filter(F.col("month") >= cut).select("label", late_probability(model).alias("p")).collect()
+    late, rest = [r.p for r in scored if r.label == 1], [r.p for r in scored if r.label == 0]
+    wins = sum((a > b) + 0.5 * (a == b) for a in late for b in rest)
+    assert wins / (len(late) * len(rest)) > 0.75
+
+
+def test_a_long_chain_of_shared_tax_ids_is_one_group(spark):
+    rows = [(f"R{i:03d}", f"T{i // 2}") for i in range(400)] + [(f"R{i:03d}", f"U{(i + 1) // 2}") for i in range(400)]
+    chain = spark.createDataFrame([*rows, ("X", None)], "cve_reg_patronal string, rfc_patron string")
+    groups = {r.cve_reg_patronal: (r.group_key, r.group_size) for r in an.identity_groups(chain).collect()}
+    assert groups == {**{f"R{i:03d}": ("R000", 400) for i in range(400)}, "X": ("X", 1)}
