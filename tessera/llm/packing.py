@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,7 @@ LOT_PIECES = 4096
 ISLANDS = 2
 POPULATION = 6
 GENERATIONS = 10
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 
 
 class WordTokenizer:
@@ -50,7 +51,7 @@ class WordTokenizer:
             if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known, new = {}, list(set(words))
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found), strict=True))
         return b"".join(map(self.known.__getitem__, words))
 
 
