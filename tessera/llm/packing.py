@@ -14,6 +14,7 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,12 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Every document's tokens, an end id included, in pieces of at most ``CAPACITY``; only longer ones are cut.
 
@@ -63,7 +70,7 @@ def token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, row = WordTokenizer(shared.value), 0
+        words, row = word_tokenizer(shared.value), 0
         end, size = np.array([END_ID], "<u4").tobytes(), 4 * CAPACITY
         for batch in batches:
             rows = []
