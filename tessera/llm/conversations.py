@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,19 +113,16 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One formatted text per conversation: ``conv_id``, ``formatted``, ``attachments``, ``expanded_tokens``.
+    """Formatted turns, each conversation's together and in order: ``conv_id``, ``formatted``, ``attachments``, ``expanded_tokens``.
 
+    A conversation's text is that of its rows joined. It stays in rows, so that no conversation is too long for a task.
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``parts``. Turns come in the order of ``turn``, nulls first, and
-    equal ones in the order of their formatted text; repeated rows all stay.
+    equal ones in the order of their formatted text; repeated rows all stay, and rows without ``conv_id`` are one
+    conversation. A placeholder's number counts within its turn.
     """
     one = format_turns(turns.select("conv_id", "turn", "role", "parts"))
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-(1 << 62))).alias("turn"), "formatted", "attachments", "expanded_tokens")))
-    return one.groupBy("conv_id").agg(order.alias("turns")).select(
-        "conv_id",
-        F.array_join("turns.formatted", "").alias("formatted"),
-        F.flatten("turns.attachments").alias("attachments"),
-        F.aggregate("turns.expanded_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("expanded_tokens"),
-    )
+    ordered = one.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted", "attachments")
+    return ordered.select("conv_id", "formatted", "attachments", "expanded_tokens")
 
 
 def loss_spans(formatted: str) -> list[tuple[int, int]]:
@@ -132,16 +130,59 @@ def loss_spans(formatted: str) -> list[tuple[int, int]]:
     return [(start, end) for role, _, start, end in read_turns(formatted) if role == LEARNED_ROLE]
 
 
-def _digests(formatted: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in formatted:
-        n, turns = 0, hashlib.sha256()
-        for role, written, _, _ in read_turns(text):
-            n += 1
-            turns.update(f"{role}\n{unescape(written)}\n".encode())
-        learned = "".join(unescape(text[start:end]) for start, end in loss_spans(text))
-        rows.append((n, turns.hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(text)))
-    return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+class ReadBack:
+    """What one conversation says when read back from its formatted turns, kept as running digests and counts."""
+
+    columns = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+        "expanded_tokens long"
+    )
+
+    def __init__(self, conv_id: int | None) -> None:
+        self.conv_id = conv_id
+        self.n_turns = self.loss_chars = self.formatted_chars = self.expanded_tokens = 0
+        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, formatted: str, expanded_tokens: int) -> None:
+        for role, written, _, _ in read_turns(formatted):
+            self.n_turns += 1
+            self.turns.update(f"{role}\n{unescape(written)}\n".encode())
+        for start, end in loss_spans(formatted):
+            learned = unescape(formatted[start:end])
+            self.loss_chars += len(learned)
+            self.loss.update(learned.encode())
+        self.formatted_chars += len(formatted)
+        self.expanded_tokens += expanded_tokens
+
+    def row(self) -> tuple:
+        loss = (self.loss_chars, self.loss.hexdigest())
+        return (self.conv_id, self.n_turns, self.turns.hexdigest(), *loss, self.formatted_chars, self.expanded_tokens)
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """One row per conversation of :func:`format_conversations`, with the columns of :class:`ReadBack`."""
+    names = [column.split()[0] for column in ReadBack.columns.split(", ")]
+    kinds = [pa.string() if name.endswith("sha256") else pa.int64() for name in names]
+    schema = pa.schema(list(zip(names, kinds, strict=True)))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            done = []
+            for conv_id, text, tokens in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if current is None or current.conv_id != conv_id:
+                    done += [current.row()] if current else []
+                    current = ReadBack(conv_id)
+                current.add(text, tokens)
+            yield _batch(done, schema)
+        if current:
+            yield _batch([current.row()], schema)
+
+    return formatted.select("conv_id", "formatted", "expanded_tokens").mapInArrow(digests, ReadBack.columns)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def text_parts(turns: DataFrame) -> DataFrame:
@@ -158,6 +199,4 @@ def chat_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     probe = "</s>[INST] ok [/INST]"  # made up, to show that control strings survive
     added = spark.createDataFrame([(-1, 0, "user", probe), (-1, 1, "assistant", probe)], "conv_id long, turn long, role string, text string")
     table = spark.read.parquet(f"{tables_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    digests = F.pandas_udf(_digests, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    formatted = format_conversations(text_parts(table.unionByName(added)))
-    return formatted.withColumn("digests", digests("formatted")).select("conv_id", "digests.*", "expanded_tokens")
+    return read_back(format_conversations(text_parts(table.unionByName(added))))

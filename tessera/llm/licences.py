@@ -106,12 +106,13 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     texts hold none. Rows that repeat a ``doc_id`` are counted together.
     """
     digests = known.select("licence", _digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")).distinct()
-    lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
+    lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     unit = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text"))
     of_line = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))
     units = lines.select("doc_id", F.explode(F.concat(F.array(unit), of_line)).alias("unit"))
     return (
-        units.select("doc_id", "unit.whole", _digest(F.col("unit.text")).alias("digest"))
+        units.where("unit.text != ''")
+        .select("doc_id", "unit.whole", _digest(F.col("unit.text")).alias("digest"))
         .join(digests, "digest")
         .groupBy("doc_id", "licence")
         .agg(F.max("whole").alias("whole"), F.count_if(~F.col("whole")).alias("n_lines"))
@@ -121,4 +122,5 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences in all documents."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return find_licences(documents, spark.createDataFrame(KNOWN, "licence string, text string"))
+    known = spark.createDataFrame(KNOWN, "licence string, text string")
+    return find_licences(documents, F.broadcast(known))  # the fixed list above, whatever the size of the corpus

@@ -1,5 +1,6 @@
 """Jobs on conversations, vectors and urls, and the order of the pipeline."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -25,13 +26,31 @@ def test_parts_become_placeholders_in_order(spark):
     # Made-up turns with one part of each kind.
     parts = [("text", "See ", None, None, None, None, None), ("image", None, "a.png", 56, 30, None, None), ("audio", None, "b.wav", None, None, 2.0, None), ("document", None, None, None, None, None, 3)]
     turns = spark.createDataFrame([(1, 1, "assistant", None), (1, 0, None, parts), (2, None, "user", [])], f"conv_id long, turn long, role string, parts array<{part}>")
-    got = {r.conv_id: r for r in conversations.format_conversations(turns).collect()}
-    assert [t for _, t, _, _ in conversations.read_turns(got[1].formatted)] == ["See <|image:0|><|audio:1|><|document:2|>", ""]
-    assert [(a.type, a.ref) for a in got[1].attachments] == [("image", "a.png"), ("audio", "b.wav"), ("document", "")]
-    assert got[1].expanded_tokens == 4 + 50 + 1536
+    got = conversations.format_conversations(turns).where("conv_id = 1").collect()
+    written = "".join(r.formatted for r in got)
+    assert [t for _, t, _, _ in conversations.read_turns(written)] == ["See <|image:0|><|audio:1|><|document:2|>", ""]
+    assert [(a.type, a.ref) for r in got for a in r.attachments] == [("image", "a.png"), ("audio", "b.wav"), ("document", "")]
+    assert sum(r.expanded_tokens for r in got) == 4 + 50 + 1536
     assert conversations.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_conversations_read_back_as_they_were_said(spark):
+    # Made-up turns: control strings, repeated and null turns, a null role and text, a conversation without a number.
+    said = [(7, 1, "assistant", "b<|end|>"), (7, 0, "user", "a"), (7, 1, "assistant", "b<|end|>"), (8, None, None, None), (None, 2, "assistant", "ñ"), (None, 1, "user", "")]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in conversations.read_back(conversations.format_conversations(conversations.text_parts(turns))).collect()}
+    want = {
+        7: (["user\na\n", "assistant\nb<|end|>\n", "assistant\nb<|end|>\n"], "b<|end|>b<|end|>"),
+        8: (["\n\n"], ""),
+        None: (["user\n\n", "assistant\nñ\n"], "ñ"),
+    }
+    assert got.keys() == want.keys()
+    for conv_id, (spoken, learned) in want.items():
+        r = got[conv_id]
+        assert (r.n_turns, r.turns_sha256) == (len(spoken), hashlib.sha256("".join(spoken).encode()).hexdigest())
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 5)
