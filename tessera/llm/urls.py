@@ -99,7 +99,9 @@ def train(labelled: DataFrame) -> UrlModel:
     """Fit the classifier to ``url`` and ``label`` (1: block). The table should stay small: its features are dense."""
     slots = _slots(*host_and_path(F.col("url")))
     row = labelled.select(slots.alias("slots"), F.col("label").cast("double").alias("label"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda i: F.array_contains("slots", i).cast("double"))
+    every = F.sequence(F.lit(0), F.lit(FEATURES - 1))
+    # A row's n-grams go in as a lambda's argument, which is computed once and not for each feature.
+    dense = F.transform(F.array("slots"), lambda own: F.transform(every, lambda i: F.array_contains(own, i).cast("double")))[0]
     fitted = LogisticRegression(regParam=0.002, standardization=False, maxIter=50).fit(row.select("label", array_to_vector(dense).alias("features")))
     return UrlModel([float(w) for w in fitted.coefficients], float(fitted.intercept))
 
