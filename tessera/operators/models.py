@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from tessera.operators.reconcile import MONEY, SUMMARY_CORE
 
 
-def group_profile(summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per employer group: employer, period, worker records and core amount of its summary."""
-    core = F.col(SUMMARY_CORE[0]).cast(MONEY)
-    for c in SUMMARY_CORE[1:]:
-        core = core + F.col(c).cast(MONEY)
-    groups = summary.select(
-        "source_file", "cve_reg_patronal", "num_folio_sua", "num_periodo_pago", core.cast("double").alias("core")
-    )
-    workers = detail.groupBy("source_file", "cve_reg_patronal", "num_folio_sua").agg(
-        F.count(F.lit(1)).cast("double").alias("workers")
-    )
-    return groups.join(workers, ["source_file", "cve_reg_patronal", "num_folio_sua"], "left").fillna(0.0, ["workers"])
+GROUP = ["source_file", "batch_no", "group_no"]
+
+
+def group_profile(summary: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per employer group's summary: employer, folio, period, worker lines and core amount.
+
+    Both inputs have the columns of ``GROUP``, since a folio may repeat in a file. Worker lines are counted before any
+    payment is joined, so that a group paid twice counts once.
+    """
+    core = sum((F.col(c).cast(MONEY) for c in SUMMARY_CORE[1:]), F.col(SUMMARY_CORE[0]).cast(MONEY))
+    groups = summary.select(*GROUP, "cve_reg_patronal", "num_folio_sua", "num_periodo_pago", core.cast("double").alias("core"))
+    workers = records.filter("record_type = '03'").groupBy(*GROUP).agg(F.count(F.lit(1)).cast("double").alias("workers"))
+    return groups.join(workers, GROUP, "left").fillna(0.0, ["workers"])
 
 
 def contribution_anomalies(profile: DataFrame, threshold: float = 3.5, min_groups: int = 3) -> DataFrame:
@@ -34,21 +35,39 @@ def contribution_anomalies(profile: DataFrame, threshold: float = 3.5, min_group
 
     The employer's usual level is the median of ``log1p`` of each measure over
     all its groups, and its spread the median absolute deviation (both by
-    approximate percentiles, which aggregate partially). A group is flagged when
-    a robust z-score exceeds ``threshold``; employers with fewer than
-    ``min_groups`` groups are never flagged.
+    approximate percentiles, which aggregate partially). Employers with fewer
+    than ``min_groups`` groups have no level of their own: theirs is the median
+    over the groups of all employers, with half the interquartile range as its
+    spread. A group is flagged when a robust z-score exceeds ``threshold``.
     """
     logged = profile.withColumn("_lc", F.log1p("core")).withColumn("_lw", F.log1p("workers"))
-    centre = logged.groupBy("cve_reg_patronal").agg(
+    everyone = logged.select(
+        F.struct(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 10000).alias(m) for m in ("_lc", "_lw")])
+    ).scalar()
+    own = logged.groupBy("cve_reg_patronal").agg(
         F.count(F.lit(1)).alias("groups"),
-        F.percentile_approx("_lc", 0.5, 10000).alias("_mc"),
-        F.percentile_approx("_lw", 0.5, 10000).alias("_mw"),
+        F.percentile_approx("_lc", 0.5, 10000).alias("_oc"),
+        F.percentile_approx("_lw", 0.5, 10000).alias("_ow"),
+    )
+    few = F.col("groups") < min_groups
+    centre = own.withColumn("_all", F.when(few, everyone)).select(
+        "cve_reg_patronal",
+        "groups",
+        "_all",
+        F.coalesce(F.col("_all._lc")[1], "_oc").alias("_mc"),
+        F.coalesce(F.col("_all._lw")[1], "_ow").alias("_mw"),
     )
     dev = logged.join(centre, "cve_reg_patronal").withColumn("_dc", F.abs(F.col("_lc") - F.col("_mc"))).withColumn(
         "_dw", F.abs(F.col("_lw") - F.col("_mw"))
     )
+
+    def half_range(m: str) -> Column:
+        quartiles = F.first("_all").getField(m)
+        return (quartiles[2] - quartiles[0]) / 2
+
     spread = dev.groupBy("cve_reg_patronal").agg(
-        F.percentile_approx("_dc", 0.5, 10000).alias("_sc"), F.percentile_approx("_dw", 0.5, 10000).alias("_sw")
+        F.coalesce(half_range("_lc"), F.percentile_approx("_dc", 0.5, 10000)).alias("_sc"),
+        F.coalesce(half_range("_lw"), F.percentile_approx("_dw", 0.5, 10000)).alias("_sw"),
     )
     scored = dev.join(spread, "cve_reg_patronal")
 
@@ -68,10 +87,7 @@ def contribution_anomalies(profile: DataFrame, threshold: float = 3.5, min_group
         F.expm1("_mw").alias("usual_workers"),
         z("_dc", "_sc").alias("core_score"),
         z("_dw", "_sw").alias("workers_score"),
-    ).withColumn(
-        "anomalous",
-        (F.col("groups") >= min_groups) & ((F.col("core_score") > threshold) | (F.col("workers_score") > threshold)),
-    )
+    ).withColumn("anomalous", (F.col("core_score") > threshold) | (F.col("workers_score") > threshold))
 
 
 FEATURES = ["prior_payments", "prior_late_rate", "prior_mean_days_late", "log_deposit", "deadline_slack"]

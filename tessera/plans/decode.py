@@ -10,6 +10,7 @@ written in one run, persist or checkpoint :attr:`Decoded.records` once (see
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -123,10 +124,13 @@ def output_columns(name: str) -> list[str]:
     return [*names, *LINEAGE]
 
 
-def decode_without_payment(decoded: Decoded, name: str) -> DataFrame:
-    """A joined record table decoded before the payment join: every line once, ``fec_pago`` null."""
+def decode_without_payment(decoded: Decoded, name: str, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """A joined record table decoded before the payment join: every line once, ``fec_pago`` null.
+
+    ``keep`` names columns of the records to add after the table's own.
+    """
     types, layout = TABLES[name]
     rows = decoded.records.filter(F.col("record_type").isin(types)).withColumn(
         "fec_pago", F.lit(None).cast("date")
     )
-    return project(rows, layout, keep=[*_lineage(decoded.fecha_proceso), "id"])
+    return project(rows, layout, keep=[*_lineage(decoded.fecha_proceso), *keep])

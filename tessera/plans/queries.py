@@ -711,10 +711,11 @@ def audit_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contribution_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employer groups scored against the employer's usual core amount and worker count."""
-    from tessera.operators.models import contribution_anomalies, group_profile
+    from tessera.operators.models import GROUP, contribution_anomalies, group_profile
 
     d = materialized(spark, tables_dir)
-    return contribution_anomalies(group_profile(d.table("employer_summary"), d.table("worker_detail")))
+    summary = decode_without_payment(d, "employer_summary", GROUP[1:])
+    return contribution_anomalies(materialize(group_profile(summary, d.records), "groups"))
 
 
 def late_payment_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
