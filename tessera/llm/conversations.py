@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BEGIN, SEPARATOR, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -191,12 +191,6 @@ def text_parts(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", "role", F.array(part).alias("parts"))
 
 
-def chat_format(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of all conversations as read back from their formatted text.
-
-    Conversation -1 is added to them: both of its turns consist of control strings that must come back unharmed.
-    """
-    probe = "</s>[INST] ok [/INST]"  # made up, to show that control strings survive
-    added = spark.createDataFrame([(-1, 0, "user", probe), (-1, 1, "assistant", probe)], "conv_id long, turn long, role string, text string")
-    table = spark.read.parquet(f"{tables_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    return read_back(format_conversations(text_parts(table.unionByName(added))))
+def chat_format(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations as read back from their formatted text. ``turns`` has a plain ``text`` each."""
+    return read_back(format_conversations(text_parts(turns)))
