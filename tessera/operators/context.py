@@ -8,13 +8,12 @@ window per file would put each file on one task, so the work runs in two levels:
 1. Lines are split into chunks of ``chunk_size`` consecutive ids and hash
    partitioned by ``(source_file, chunk)``. Running values are computed inside
    each chunk.
-2. One summary row per chunk (its last running state) goes through a short
-   window per file to give each chunk the state carried in from earlier chunks.
-   The summary is ``1 / chunk_size`` of the data and is joined back on
-   ``(source_file, chunk)``; the large side keeps its partitioning.
+2. One summary row per chunk goes through a window per file, which gives each
+   chunk the state carried in from earlier chunks and the checks of its file. It
+   is joined back on ``(source_file, chunk)``; the lines keep their partitioning.
 
-The same partitioning also dedupes repeated lines, finds duplicate ids and
-gives each file its header values, all in one shuffle of the lines.
+A file of a billion lines has 122,000 chunks, so the window per file stays small.
+The lines are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tessera.functions.dates import strict_date
 
@@ -30,9 +30,6 @@ from tessera.functions.dates import strict_date
 VALID_TYPES = [f"{t:02d}" for t in range(12)]
 # Lines per chunk of the two-level windows.
 DEFAULT_CHUNK = 1 << 13
-# Chunks per block of the cross-chunk carry; every carry window sees at most this many rows,
-# and the per-file window over blocks sees one row per block.
-DEFAULT_BLOCK = 1 << 12
 # Tie-break order of lines inside a file.
 LINE_ORDER = ["id", "payload", "record_type"]
 
@@ -45,8 +42,7 @@ def distinct_lines(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFr
     """Lines with an integer id, equal lines of a file counted once.
 
     The result is hash partitioned by ``(source_file, chunk)`` so that the
-    windows and aggregates that follow need no further shuffle. ``line_no`` is
-    the first physical position of the line.
+    windows and aggregates that follow need no further shuffle.
     """
     return (
         parsed.filter(F.col("id").isNotNull())
@@ -54,49 +50,30 @@ def distinct_lines(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFr
         # Stated here so that every consumer of these lines shares one identical shuffle;
         # a join on the chunk would otherwise add this filter to one branch only.
         .filter(F.col("source_file").isNotNull() & F.col("chunk").isNotNull())
+        .select("source_file", "chunk", "id", "record_type", "payload")
         .repartition("source_file", "chunk")
-        .groupBy("source_file", "chunk", "id", "record_type", "payload")
-        .agg(F.min("line_no").alias("line_no"))
+        .distinct()
     )
 
 
-def number_in_file(
-    df: DataFrame,
-    order: list[str],
-    name: str = "ordinal",
-    chunk: str = "chunk",
-    chunks_per_block: int = 1 << 12,
-) -> DataFrame:
+def _earlier_chunks(chunk: str) -> WindowSpec:
+    return Window.partitionBy("source_file").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def number_in_file(df: DataFrame, order: list[str], name: str = "ordinal", chunk: str = "chunk") -> DataFrame:
     """Add a 1..n ``name`` per ``source_file`` in ``order``, chunk by chunk.
 
     Rows are numbered inside their ``(source_file, chunk)`` and shifted by the
-    row count of the file's earlier chunks. The shift is a two-level prefix sum
-    (chunks within blocks, blocks within the file), so no window sees more than
-    ``chunks_per_block`` rows and no file is ordered on one task. ``order``
-    must sort rows of a lower chunk first.
+    row count of the file's earlier chunks, so no file is ordered on one task.
+    ``order`` must sort rows of a lower chunk first.
     """
     in_chunk = Window.partitionBy("source_file", chunk).orderBy(*order)
-    numbered = df.withColumn("_rn", F.row_number().over(in_chunk))
-    counts = (
-        df.groupBy("source_file", chunk)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_block", F.floor(F.col(chunk) / F.lit(chunks_per_block)).cast("bigint"))
-    )
-    blocks = counts.groupBy("source_file", "_block").agg(F.sum("_rows").alias("_block_rows"))
-    earlier_blocks = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "source_file", "_block", F.coalesce(F.sum("_block_rows").over(earlier_blocks), F.lit(0)).alias("_block_offset")
-    )
-    earlier_chunks = Window.partitionBy("source_file", "_block").orderBy(chunk).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        "source_file", chunk, "_block", F.coalesce(F.sum("_rows").over(earlier_chunks), F.lit(0)).alias("_in_block")
-    ).join(blocks, ["source_file", "_block"]).select(
-        "source_file", chunk, (F.col("_block_offset") + F.col("_in_block")).alias("_offset")
+    offsets = df.groupBy("source_file", chunk).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "source_file", chunk, F.coalesce(F.sum("_rows").over(_earlier_chunks(chunk)), F.lit(0)).alias("_offset")
     )
     return (
-        numbered.join(offsets, ["source_file", chunk])
+        df.withColumn("_rn", F.row_number().over(in_chunk))
+        .join(offsets, ["source_file", chunk])
         .withColumn(name, (F.col("_rn") + F.col("_offset")).cast("bigint"))
         .drop("_rn", "_offset")
     )
@@ -106,14 +83,14 @@ def number_in_file(
 class FeedContext:
     """Lines with their context, and one summary row per file.
 
-    ``records``: ``source_file, chunk, id, record_type, payload, line_no, valid,
-    bank, folio, group_no, transfer_date, batch_seq, batch_no`` where
-    ``batch_no`` counts the 00 lines at or before the line.
+    ``records``: ``source_file, chunk, id, record_type, payload, valid, bank,
+    folio, group_no, transfer_date, batch_seq, batch_no, accepted, fecha_carga``
+    where ``batch_no`` counts the 00 lines at or before the line, and the last
+    two are those of the file.
 
-    ``files``: ``source_file, header_id, header_payload, transfer_date,
-    batch_seq, first_type, duplicate_ids, accepted``. A file is accepted when
-    its lowest-id valid line is a batch header and no two different valid lines
-    share an id.
+    ``files``: ``source_file, transfer_date, accepted``, the date being that of
+    the file's first header. A file is accepted when its lowest-id valid line is
+    a batch header and no two different valid lines share an id.
     """
 
     records: DataFrame
@@ -121,15 +98,10 @@ class FeedContext:
 
     def accepted_records(self) -> DataFrame:
         """Records of accepted files, with ``fecha_carga`` (the file's header transfer date)."""
-        accepted = self.files.filter("accepted").select(
-            "source_file", F.col("transfer_date").alias("fecha_carga")
-        )
-        return self.records.join(accepted, "source_file")
+        return self.records.filter("accepted").drop("accepted")
 
 
-def build_context(
-    parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK, chunks_per_block: int = DEFAULT_BLOCK
-) -> FeedContext:
+def build_context(parsed: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> FeedContext:
     """Carry batch, bank and group context down every line of each file.
 
     Rules, per file in id order: bank is (7,3) of the latest 01 and folio (31,6)
@@ -137,9 +109,6 @@ def build_context(
     01 keeps the folio. ``group_no`` is 0 at each 00 and adds one at each 02.
     ``transfer_date`` (15,8) and ``batch_seq`` (23,3) come from the latest 00 and
     are null before the first one.
-
-    Only the per-line pass sorts: the chunk summary that carries state across
-    chunks, and the file checks, are hash aggregations over the same shuffle.
     """
     lines = distinct_lines(parsed, chunk_size)
     p = F.col("payload")
@@ -149,11 +118,7 @@ def build_context(
     marked = lines.select(
         "*",
         F.coalesce(rt.isin(VALID_TYPES), F.lit(False)).alias("valid"),
-        F.struct(*LINE_ORDER).alias("_ord"),
-        F.when(is00, F.struct(
-            strict_date(F.substring(p, 15, 8)).alias("transfer_date"),
-            F.substring(p, 23, 3).alias("batch_seq"),
-        )).alias("_hdr"),
+        F.when(is00, _header(p)).alias("_hdr"),
         F.when(rt == "01", F.struct(F.substring(p, 7, 3).alias("v")))
         .when(is00, F.struct(null_text.alias("v"))).alias("_bank"),
         F.when(rt == "02", F.struct(F.substring(p, 31, 6).alias("v")))
@@ -161,29 +126,8 @@ def build_context(
         F.when(is00, 1).otherwise(0).alias("_is00"),
         F.when(rt == "02", 1).otherwise(0).alias("_is02"),
     )
-
-    # Chunk summary by aggregation: the state a chunk hands to the next one.
-    keys = ["source_file", "chunk"]
-    last00 = marked.groupBy(*keys).agg(F.max(F.when(is00, F.col("_ord"))).alias("_last00"))
-
-    def last_of(mark: str) -> Column:
-        return F.max_by(F.col(mark), F.when(F.col(mark).isNotNull(), F.col("_ord")))
-
-    after_last00 = F.col("_last00").isNull() | (F.col("_ord") > F.col("_last00"))
-    summary = marked.join(last00, keys).groupBy(*keys).agg(
-        last_of("_hdr").alias("_lhdr"),
-        last_of("_bank").alias("_lbank"),
-        last_of("_folio").alias("_lfolio"),
-        F.sum("_is00").alias("_n00"),
-        F.sum(F.when((F.col("_is02") == 1) & after_last00, 1).otherwise(0)).alias("_tail"),
-        F.min(F.when(F.col("valid"), F.col("_ord"))).alias("_first_valid"),
-        F.min(F.when(is00, F.struct("id", "payload"))).alias("_first00"),
-        # Reading every column of the lines keeps this branch's shuffle identical to the
-        # records branch, so Spark reuses one shuffle of the input instead of two.
-        F.min("line_no").alias("_first_line_no"),
-    )
-
-    carry = carried_state(summary, chunks_per_block)
+    summary = chunk_summary(marked)
+    carry = carried_state(summary)
 
     # Per-line pass: running values inside the chunk, then the carried-in state.
     upto = Window.partitionBy("source_file", "chunk").orderBy(*LINE_ORDER).rowsBetween(
@@ -205,7 +149,6 @@ def build_context(
         "id",
         "record_type",
         "payload",
-        "line_no",
         "valid",
         F.coalesce(F.col("_lbank"), F.col("_carry_bank")).getField("v").alias("bank"),
         F.coalesce(F.col("_lfolio"), F.col("_carry_folio")).getField("v").alias("folio"),
@@ -216,106 +159,103 @@ def build_context(
         hdr.getField("transfer_date").alias("transfer_date"),
         hdr.getField("batch_seq").alias("batch_seq"),
         (F.col("_carry_batches") + F.col("_n00")).cast("bigint").alias("batch_no"),
+        "accepted",
+        "fecha_carga",
     )
-
-    # File checks: duplicate ids among valid lines, and whether the first valid line is a 00.
-    dup_ids = (
-        marked.filter("valid")
-        .groupBy("source_file", "chunk", "id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .groupBy("source_file")
-        .agg(F.sum("_n").alias("duplicate_ids"))
-    )
-    per_file = summary.groupBy("source_file").agg(
-        F.min("_first_valid").alias("_first_valid"),
-        F.min("_first00").alias("_first00"),
-    ).join(dup_ids, "source_file", "left")
-    header_payload = F.col("_first00.payload")
-    duplicates = F.coalesce(F.col("duplicate_ids"), F.lit(0)).cast("bigint")
-    files = per_file.select(
-        "source_file",
-        F.col("_first00.id").alias("header_id"),
-        header_payload.alias("header_payload"),
-        strict_date(F.substring(header_payload, 15, 8)).alias("transfer_date"),
-        F.substring(header_payload, 23, 3).alias("batch_seq"),
-        F.col("_first_valid.record_type").alias("first_type"),
-        duplicates.alias("duplicate_ids"),
-        ((duplicates == 0) & F.coalesce(F.col("_first_valid.record_type") == "00", F.lit(False))).alias("accepted"),
+    files = summary.groupBy("source_file").agg(*[f.alias(n) for n, f in _file_checks().items()]).select(
+        "source_file", _transfer_date().alias("transfer_date"), _accepted().alias("accepted")
     )
     return FeedContext(records=records, files=files)
 
 
-_MARKS = ["_lhdr", "_lbank", "_lfolio"]
+def _header(payload: Column) -> Column:
+    return F.struct(
+        strict_date(F.substring(payload, 15, 8)).alias("transfer_date"), F.substring(payload, 23, 3).alias("batch_seq")
+    )
 
 
-def _exclusive_prefix(df: DataFrame, partition: list[str], order: str) -> DataFrame:
-    """State carried into each row from the rows before it in ``order`` within ``partition``.
+def chunk_summary(marked: DataFrame) -> DataFrame:
+    """One row per chunk: the state it hands to the next chunk, and what the checks of its file need.
 
-    Input rows hold a segment summary: last header, bank and folio marks, ``_n00``
-    (batch headers) and ``_tail`` (employer headers after the last batch header).
-    Output adds ``_p`` + mark (last non-null mark before), ``_p_batches``,
-    ``_p_has00`` and ``_p_group`` (group number reached just before the row).
+    ``_tail`` counts the employer headers after the chunk's last batch header, or
+    all of them when it has none. The lists hold at most one chunk's lines.
     """
-    w = Window.partitionBy(*partition).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.select(
-        "*",
-        *[F.last(m, ignorenulls=True).over(before).alias("_p" + m) for m in _MARKS],
-        F.coalesce(F.sum("_n00").over(before), F.lit(0)).alias("_p_batches"),
-        F.sum(F.when(F.col("_n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
+    order = F.struct(*LINE_ORDER)
+    is00 = F.col("_is00") == 1
+
+    def last_of(mark: str) -> Column:
+        return F.max_by(F.col(mark), F.when(F.col(mark).isNotNull(), order))
+
+    rows = marked.groupBy("source_file", "chunk").agg(
+        last_of("_hdr").alias("_lhdr"),
+        last_of("_bank").alias("_lbank"),
+        last_of("_folio").alias("_lfolio"),
+        F.sum("_is00").alias("_n00"),
+        F.max(F.when(is00, order)).alias("_last00"),
+        F.collect_list(F.when(F.col("_is02") == 1, order)).alias("_groups"),
+        F.min(F.when(F.col("valid"), order)).alias("_first_valid"),
+        F.min(F.when(is00, F.struct("id", "payload"))).alias("_first00"),
+        F.collect_list(F.when(F.col("valid"), F.col("id"))).alias("_ids"),
     )
-    segment = Window.partitionBy(*partition, "_resets").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    after_last00 = F.filter("_groups", lambda g: F.col("_last00").isNull() | (g > F.col("_last00")))
+    return rows.select(
+        "source_file",
+        "chunk",
+        *_MARKS,
+        "_n00",
+        F.size(after_last00).alias("_tail"),
+        "_first_valid",
+        "_first00",
+        (F.size("_ids") - F.size(F.array_distinct("_ids"))).alias("_repeated_ids"),
     )
-    out = out.withColumn("_seg_tail", F.sum("_tail").over(segment))
-    return out.withColumn("_p_group", F.coalesce(F.lag("_seg_tail", 1).over(w), F.lit(0))).withColumn(
-        "_p_has00", F.coalesce(F.lag("_resets", 1).over(w), F.lit(0)) > 0
-    ).drop("_resets", "_seg_tail")
 
 
-def carried_state(summary: DataFrame, chunks_per_block: int = DEFAULT_BLOCK) -> DataFrame:
-    """For each chunk, the context state at its start, from the summaries of earlier chunks.
+_MARKS = ["_lhdr", "_lbank", "_lfolio"]
+
 
-    Two levels keep every window small: chunks are grouped into blocks of
-    ``chunks_per_block``; each block is summarised by aggregation, blocks get
-    their carried-in state from a window per file over one row per block, and
-    chunks combine that with a window over the earlier chunks of their block.
-    """
-    chunks = summary.select("source_file", "chunk", *_MARKS, "_n00", "_tail").withColumn(
-        "block", F.floor(F.col("chunk") / F.lit(chunks_per_block)).cast("bigint")
-    )
-    last_reset = chunks.groupBy("source_file", "block").agg(
-        F.max(F.when(F.col("_n00") > 0, F.col("chunk"))).alias("_last_reset")
-    )
+def _file_checks() -> dict[str, Column]:
+    """Aggregates over a file's chunks, used per file and in the window that carries state."""
+    return {
+        "_file_first": F.min("_first_valid"),
+        "_file_header": F.min("_first00"),
+        "_file_repeated": F.sum("_repeated_ids"),
+    }
+
+
+def _accepted() -> Column:
+    return (F.col("_file_repeated") == 0) & F.coalesce(F.col("_file_first.record_type") == "00", F.lit(False))
 
-    def last_mark(m: str) -> Column:
-        return F.max_by(F.col(m), F.when(F.col(m).isNotNull(), F.col("chunk")))
 
-    blocks = chunks.join(last_reset, ["source_file", "block"]).groupBy("source_file", "block").agg(
-        *[last_mark(m).alias(m) for m in _MARKS],
-        F.sum("_n00").alias("_n00"),
-        F.sum(
-            F.when(F.col("_last_reset").isNull() | (F.col("chunk") >= F.col("_last_reset")), F.col("_tail")).otherwise(0)
-        ).alias("_tail"),
+def _transfer_date() -> Column:
+    return strict_date(F.substring(F.col("_file_header.payload"), 15, 8))
+
+
+def carried_state(summary: DataFrame) -> DataFrame:
+    """For each chunk, the context state at its start, and whether its file is accepted and of which date."""
+    in_file = Window.partitionBy("source_file")
+    through = in_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _earlier_chunks("chunk")
+    resets = summary.select(
+        "*",
+        *[F.last(m, ignorenulls=True).over(before).alias("_carry" + m) for m in _MARKS],
+        F.coalesce(F.sum("_n00").over(before), F.lit(0)).alias("_carry_batches"),
+        F.sum(F.when(F.col("_n00") > 0, 1).otherwise(0)).over(through).alias("_resets"),
+        *[f.over(in_file).alias(n) for n, f in _file_checks().items()],
     )
-    into_block = _exclusive_prefix(blocks, ["source_file"], "block").select(
-        "source_file",
-        "block",
-        *[F.col("_p" + m).alias("_b" + m) for m in _MARKS],
-        F.col("_p_batches").alias("_b_batches"),
-        F.col("_p_group").alias("_b_group"),
+    since_reset = Window.partitionBy("source_file", "_resets").orderBy("chunk").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    local = _exclusive_prefix(chunks, ["source_file", "block"], "chunk").join(into_block, ["source_file", "block"])
-    return local.select(
+    reached = resets.withColumn("_reached", F.sum("_tail").over(since_reset))
+    return reached.select(
         "source_file",
         "chunk",
-        F.coalesce(F.col("_p_lhdr"), F.col("_b_lhdr")).alias("_carry_hdr"),
-        F.coalesce(F.col("_p_lbank"), F.col("_b_lbank")).alias("_carry_bank"),
-        F.coalesce(F.col("_p_lfolio"), F.col("_b_lfolio")).alias("_carry_folio"),
-        F.when(F.col("_p_has00"), F.col("_p_group")).otherwise(F.col("_b_group") + F.col("_p_group")).alias("_carry_group"),
-        (F.col("_b_batches") + F.col("_p_batches")).alias("_carry_batches"),
+        F.col("_carry_lhdr").alias("_carry_hdr"),
+        F.col("_carry_lbank").alias("_carry_bank"),
+        F.col("_carry_lfolio").alias("_carry_folio"),
+        F.coalesce(F.lag("_reached", 1).over(in_file.orderBy("chunk")), F.lit(0)).alias("_carry_group"),
+        "_carry_batches",
+        _accepted().alias("accepted"),
+        _transfer_date().alias("fecha_carga"),
     )
 
 

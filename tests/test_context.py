@@ -39,9 +39,9 @@ def landing(spark):
     return spark.createDataFrame(rows, "source_file string, line_no long, line string")
 
 
-@pytest.mark.parametrize("chunk,block", [(1, 2), (1, 3), (2, 2), (3, 4096), (100, 4096), (1, 1)])
-def test_context_sequence(spark, landing, chunk, block):
-    ctx = build_context(split_feed_lines(landing), chunk, block)
+@pytest.mark.parametrize("chunk", [1, 2, 3, 4, 5, 100])
+def test_context_sequence(spark, landing, chunk):
+    ctx = build_context(split_feed_lines(landing), chunk)
     got = {
         (r.source_file, r.id): (r.bank, r.folio, r.group_no)
         for r in ctx.records.select("source_file", "id", "bank", "folio", "group_no").collect()
@@ -49,13 +49,13 @@ def test_context_sequence(spark, landing, chunk, block):
     assert len(got) == 22
     for f in ("a.csv", "b.csv"):
         for id_, exp in EXPECTED.items():
-            assert got[(f, id_)] == exp, (f, id_, chunk, block)
+            assert got[(f, id_)] == exp, (f, id_, chunk)
 
 
-@pytest.mark.parametrize("chunk,block", [(1, 2), (1, 4096), (4, 1), (100, 3)])
-def test_ordinals_dense(spark, landing, chunk, block):
+@pytest.mark.parametrize("chunk", [1, 2, 4, 100])
+def test_ordinals_dense(spark, landing, chunk):
     lines = distinct_lines(split_feed_lines(landing), chunk)
-    out = number_in_file(lines, ["id", "payload", "record_type"], chunks_per_block=block).filter(F.col("source_file") == "a.csv")
+    out = number_in_file(lines, ["id", "payload", "record_type"]).filter(F.col("source_file") == "a.csv")
     pairs = sorted((r.id, r.ordinal) for r in out.collect())
     assert pairs == [(i, i) for i in range(1, 12)]
 
@@ -108,12 +108,22 @@ def test_context_random_against_walk(spark, seed):
         expected[f] = _walk(seq)
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
-    for chunk, block in [(4, 2), (7, 3), (1000, 4096)]:
-        ctx = build_context(split_feed_lines(df), chunk, block)
+    for chunk in (1, 4, 7, 1000):
+        ctx = build_context(split_feed_lines(df), chunk)
         got = {
             (r.source_file, r.id): (r.bank, r.folio, r.group_no, r.batch_no)
             for r in ctx.records.select("source_file", "id", "bank", "folio", "group_no", "batch_no").collect()
         }
         for f, per_id in expected.items():
             for id_, exp in per_id.items():
-                assert got[(f, id_)] == exp, (f, id_, chunk, block)
+                assert got[(f, id_)] == exp, (f, id_, chunk)
+
+
+def test_the_lines_are_read_and_shuffled_once(spark, data_root):
+    landing = spark.read.parquet(f"{data_root}/sf0.001/feed_lines.parquet")
+    records = build_context(split_feed_lines(landing)).accepted_records()
+    records.write.format("noop").mode("overwrite").save()
+    records.collect()
+    final = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert final.count("ReusedExchange") == 1
