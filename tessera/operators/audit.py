@@ -50,6 +50,11 @@ def _is_feed(name: Column) -> Column:
     return F.lower(name).endswith(".csv")
 
 
+def feed_deliveries(landing_files: DataFrame) -> DataFrame:
+    """Registry rows of feed files ('.csv' in any case)."""
+    return landing_files.filter(_is_feed(F.col("file_name")))
+
+
 def pending_files(landing_files: DataFrame, load_log: DataFrame) -> DataFrame:
     """Feed deliveries not yet loaded, one row per name, with their control file.
 
@@ -57,7 +62,7 @@ def pending_files(landing_files: DataFrame, load_log: DataFrame) -> DataFrame:
     not in the load log. The control file is the delivery named 'FECH' + stem +
     '.txt', extension in any case.
     """
-    feeds = landing_files.filter(_is_feed(F.col("file_name"))).groupBy("file_name").agg(
+    feeds = feed_deliveries(landing_files).groupBy("file_name").agg(
         F.max("received_at").alias("received_at"),
         F.max(F.when(F.col("status") == 1, 1).otherwise(0)).alias("_loaded"),
     )

@@ -30,11 +30,12 @@ NO_FILES_ERROR = "3.2"
 
 @dataclass
 class StageResult:
-    """Rows written per table, layer ('staging' or 'target') and file."""
+    """Rows written per table, layer ('staging' or 'target') and file, and how many rows went to target tables."""
 
     counts: DataFrame
     decoded: Decoded
     store: LayeredStore
+    promoted: int
 
 
 def checkpointed(decoded: Decoded) -> Decoded:
@@ -81,7 +82,7 @@ def stage_and_promote(
     for name in TABLE_NAMES:
         emptied = sorted(set(in_scope) - loaded[name])
         store.promote(name, emptied, keep.get(name))
-    return StageResult(layer_file_counts(spark, store), decoded, store)
+    return StageResult(layer_file_counts(spark, store), decoded, store, sum(r["promoted"] for r in promotable))
 
 
 def staged_counts(store: LayeredStore, keep: dict) -> list:

@@ -52,9 +52,12 @@ from tessera.operators.reconcile import MONEY, WORKER_CORE, WORKER_RETIREMENT, S
 from tessera.operators.repeating import FIRST_SLOT, SLOT_COUNT, SLOT_WIDTH, unpivot_slots, slot_fields
 from tessera.operators import analytics as an
 from tessera.operators import audit as au
+from tessera.operators import consistency as co
+from tessera.operators import employers as em
 from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
 from tessera.session import materialize, work_dir
+from tessera.sinks.kept import update_table
 from tessera.sources.feed import (
     lines_of_files,
     only_control_files,
@@ -526,10 +529,51 @@ def _unpaid_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_without_payment(decoded(spark, tables_dir), "employer_header")
 
 
-def employer_latest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The employer table after merging every accepted file's employer headers into an empty table."""
+def employer_latest_attributes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The kept employer table after merging every accepted file's employer headers into it.
+
+    ``root`` is the folder that keeps the table between runs; without it the table starts empty.
+    """
     versions = an.employer_versions(_unpaid_headers(spark, tables_dir))
-    return an.employer_table(an.merge_employers(None, versions))
+    root = root or work_dir(spark, "employers")
+    return an.employer_table(update_table(spark, root, lambda current: an.merge_employers(current, versions)))
+
+
+def employer_attribute_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Which attributes each registration had, and from when to when.
+
+    ``root`` keeps each registration's attributes per load date between runs, so late files fit in where they belong.
+    """
+    days = em.employer_days(_unpaid_headers(spark, tables_dir))
+    root = root or work_dir(spark, "employer-days")
+    kept = update_table(
+        spark, root, lambda current: days if current is None else em.latest_per_day(current.unionByName(days))
+    )
+    return em.employer_history(kept)
+
+
+def employer_payment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return em.payment_gaps(decoded(spark, tables_dir).table("payment"))
+
+
+def employer_workforce_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return em.workforce_changes(decoded(spark, tables_dir).records)
+
+
+def worker_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return em.identity_conflicts(decoded(spark, tables_dir).records)
+
+
+def group_amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer groups with the amounts that their details, summary, validation and payments state."""
+    d = decoded(spark, tables_dir)
+    d.records = materialize(d.records, "records")
+    tables = {name: decode_without_payment(d, name, co.GROUP[1:]) for name in co.STATED_BY}
+    return co.group_amounts(d.records.filter(F.col("record_type") == "02"), tables)
+
+
+def trailer_chain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co.trailer_chain(materialize(decoded(spark, tables_dir).records, "records"))
 
 
 def employer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -639,6 +683,14 @@ def stage_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.counts
 
 
+def incremental_landing_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each delivery day's pending feed files loaded into one set of target tables, kept under ``root`` between runs."""
+    from tessera.plans.incremental_load import load_day_by_day
+
+    tables = [read_table(spark, tables_dir, name) for name in ("feed_lines", "landing_files", "load_log")]
+    return load_day_by_day(spark, *tables, root=root or work_dir(spark, "incremental-load"), fecha_proceso=DEFAULT_RUN_TIME)
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of each decoded table, counted while the tables are written."""
     from tessera.plans.daily_load import checkpointed
