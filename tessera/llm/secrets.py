@@ -1,7 +1,7 @@
 """Secrets in texts, by known forms and by the randomness of long strings. Built from Spark's own functions only.
 
 Known forms are credentials assigned to a telling name, access key ids and long hexadecimal runs. Besides, a window
-slides over every long run of hexadecimal or base64 characters, and a run counts as a secret if the Shannon entropy of
+slides over every long run of hexadecimal, base32, base36 or base64 characters, and a run counts as a secret if the Shannon entropy of
 some window reaches the bound of its character class. The entropy follows from character counts that are updated by
 the one character that enters and the one that leaves. Runs on the allow-list are let go.
 """
@@ -33,29 +33,39 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` that are secrets once a window's entropy reaches ``min_bits`` per character."""
+    """Runs that are secrets once a window's entropy reaches ``min_bits`` per character, if ``needed`` matches."""
 
     kind: str
     pattern: str
-    alphabet: str
     min_bits: float
     needed: str
 
 
 WINDOW = 20
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+
+
+def _alone(characters: str) -> str:
+    """Runs of at least a window that no other letter or digit touches."""
+    return rf"(?<![A-Za-z0-9])[{characters}]{{{WINDOW},}}(?![A-Za-z0-9])"
+
+
 KNOWN_FORMS = [
     KnownForm("assign", _NAME + r"([A-Za-z0-9+/_.=-]+)", "^" + _NAME + r"[A-Za-z0-9+/_.=-]{8}", _NAME + r"[A-Za-z0-9+/_.=-]{8}"),
     KnownForm("access", r"AKIA[A-Z0-9]{12,}", "", r"AKIA[A-Z0-9]{12}"),
     KnownForm("hex", r"[0-9a-f]{32,}", "", r"[0-9a-f]{32}"),
 ]
+# Of random windows, one in 200 or fewer stay below their class's bound. Words reach the bounds too, so a run must also
+# have digits between letters, or small and capital letters in turns.
 CHARACTER_CLASSES = [
-    CharacterClass("random_hex", rf"\b[0-9a-fA-F]{{{WINDOW},}}\b", "0123456789abcdefABCDEF", 3.0, r"(?=.*[0-9])(?=.*[a-fA-F])"),
+    CharacterClass("random_hex", _alone("0-9a-fA-F"), 2.8, r"(?=.*[0-9])(?=.*[a-fA-F])"),
+    CharacterClass("random_base36", _alone("a-z0-9"), 3.3, r"(?=.*[g-z]).*[a-z][0-9]+[a-z]"),
+    CharacterClass("random_base32", _alone("A-Z0-9"), 3.25, r"(?=.*[G-Z]).*[A-Z][0-9]+[A-Z]"),
     CharacterClass(
         "random_base64",
         rf"[A-Za-z0-9+/_-]{{{WINDOW},}}",
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-        3.9,
-        r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
+        3.55,
+        r"(?=.*[a-z])(?=.*[A-Z]).*(?:[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z][A-Z])",
     ),
 ]
 # Long strings that are no secrets: UUIDs, character tables, and placeholders.
@@ -110,13 +120,29 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
     return lambda m: m["match"].rlike(pattern)
 
 
-def _looks_random(kind: CharacterClass) -> Callable[[Column], Column]:
+def _runs_of(text: Column, rank: int, kind: CharacterClass) -> Column:
+    """Runs of one class whose entropy is worth measuring."""
     allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
-    return lambda m: (
-        m["match"].rlike(kind.needed)
-        & ~m["match"].rlike(allowed)
-        & (highest_entropy(m["match"], kind.alphabet) >= kind.min_bits)
+    runs = F.transform(
+        F.filter(_found(text, kind.pattern), lambda m: m["match"].rlike(kind.needed) & ~m["match"].rlike(allowed)),
+        lambda m: F.struct(
+            m["start"].alias("start"),
+            F.lit(rank).alias("rank"),
+            m["end"].alias("end"),
+            F.lit(kind.kind).alias("kind"),
+            m["match"].alias("run"),
+            F.lit(kind.min_bits).alias("min_bits"),
+        ),
     )
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,run:string,min_bits:double>>")
+    return F.when(text.rlike(kind.pattern), runs).otherwise(none)
+
+
+def _random_runs(text: Column) -> Column:
+    """Spans of the runs that look random. All classes share one walk over their runs, which keeps the plan small."""
+    runs = F.concat(*[_runs_of(text, rank, kind) for rank, kind in enumerate(CHARACTER_CLASSES, len(KNOWN_FORMS))])
+    random = F.filter(runs, lambda m: highest_entropy(m["run"], ALPHABET) >= m["min_bits"])
+    return F.transform(random, lambda m: F.struct(*[m[c].alias(c) for c in ("start", "rank", "end", "kind")]))
 
 
 def secret_spans(text: Column) -> Column:
@@ -134,9 +160,7 @@ def secret_spans(text: Column) -> Column:
 
     for rank, form in enumerate(KNOWN_FORMS):
         found.append(spans(form.kind, rank, F.filter(_found(text, form.pattern), _matches(form.needed)), form.hint))
-    for rank, kind in enumerate(CHARACTER_CLASSES, len(KNOWN_FORMS)):
-        found.append(spans(kind.kind, rank, F.filter(_found(text, kind.pattern), _looks_random(kind)), kind.pattern))
-    return F.array_sort(F.concat(*found))
+    return F.array_sort(F.concat(*found, _random_runs(text)))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
