@@ -36,13 +36,15 @@ def load_day_by_day(
 ) -> DataFrame:
     """Load each day's pending feed files, in date order; one row per day with what was loaded and added.
 
-    A file that is rejected stays pending and is tried again when it is delivered again. ``landing_files`` and
-    ``load_log`` start the registry and the log of a new ``root``.
+    A file that is rejected stays pending and is tried again when it is delivered again. ``landing_files`` starts the
+    registry of a new ``root`` and adds its new deliveries to a kept one; ``load_log`` starts the log of a new ``root``.
     """
     root = root.rstrip("/")
     registry, log = f"{root}/registry", f"{root}/load_log"
-    if kept_table(spark, registry) is None:
-        update_table(spark, registry, lambda _: landing_files)
+    known = kept_table(spark, registry)
+    new = landing_files if known is None else new_deliveries(known, landing_files)
+    if known is None or not new.isEmpty():
+        update_table(spark, registry, lambda held: new if held is None else held.unionByName(new))
     if not exists(spark, log):
         load_log.write.parquet(log)
 
@@ -72,6 +74,13 @@ def load_day_by_day(
     return spark.createDataFrame(runs, RUN_COLUMNS)
 
 
+def new_deliveries(registry: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Rows of ``landing_files`` whose file name and time of arrival the registry does not hold yet."""
+    held = registry.select(F.col("file_name").alias("_name"), F.col("received_at").alias("_at")).distinct()
+    same = F.col("file_name").eqNullSafe(F.col("_name")) & F.col("received_at").eqNullSafe(F.col("_at"))
+    return landing_files.join(held, same, "left_anti")
+
+
 def _plan_of_day(registry: DataFrame, log: DataFrame, held: DataFrame, day: _dt.date) -> DataFrame:
     """What to do with each feed file delivered on ``day``: load, reject or skip it."""
     delivered = au.feed_deliveries(registry).filter(F.to_date("received_at") == F.lit(day)).select("file_name").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import queries as q
 from tessera.plans.decode import TABLE_NAMES
-from tessera.plans.incremental_load import load_day_by_day
+from tessera.plans.incremental_load import load_day_by_day, new_deliveries
 
 from .conftest import rows_of_spark
 
@@ -37,6 +37,13 @@ def test_deliveries_of_two_runs_accumulate(spark, data_root):
     assert held() == (total, log.count() + loaded)
 
 
+def test_only_deliveries_that_the_registry_lacks_are_new(spark):
+    columns = "file_name string, received_at string, status int"
+    registry = spark.createDataFrame([("a.csv", "2024-01-01", 1), ("b.csv", None, 1)], columns)
+    landed = spark.createDataFrame([("a.csv", "2024-01-01", 0), ("b.csv", None, 0), ("a.csv", "2024-01-02", 0), ("c.csv", "2024-01-02", 0)], columns)
+    assert rows_of_spark(new_deliveries(registry, landed)) == [("a.csv", "2024-01-02", 0), ("c.csv", "2024-01-02", 0)]
+
+
 def test_employer_table_is_the_same_after_a_second_merge(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     folder = os.path.join(data_root, "sf0.001")
