@@ -58,6 +58,12 @@ def file_stem(name: Column) -> Column:
     return F.substring_index(name, ".", 1)
 
 
+def control_file_stem(name: Column) -> Column:
+    """Name of a control file without its extension '.txt', in any letter case; null for files of other kinds."""
+    is_control = (F.length(name) > 4) & (F.lower(F.right(name, F.lit(4))) == ".txt")
+    return F.when(is_control, F.substring(name, F.lit(1), F.length(name) - 4))
+
+
 def control_stem(feed_name: Column) -> Column:
     """Stem of the control file that belongs to a feed file."""
     return F.concat(F.lit(CONTROL_FILE_PREFIX), file_stem(feed_name))

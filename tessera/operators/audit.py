@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tessera.functions.codes import CONTROL_FILE_PREFIX, file_stem
+from tessera.functions.codes import control_file_stem, control_stem, file_stem
 from tessera.functions.dates import strict_date
 from tessera.sources.feed import CONTROL_FIELDS, split_control_lines
 
@@ -69,14 +69,9 @@ def pending_files(landing_files: DataFrame, load_log: DataFrame) -> DataFrame:
     feeds = feeds.filter(F.col("_loaded") == 0).withColumn("_stem", file_stem(F.col("file_name")))
     logged = load_log.select(F.col("nom_archivo").alias("_stem")).distinct()
     feeds = feeds.join(logged, "_stem", "left_anti")
-    name = F.col("control_file")
-    controls = (
-        landing_files.select(F.col("file_name").alias("control_file"))
-        .distinct()
-        .filter((F.length(name) > 4) & (F.lower(F.substring(name, -4, 4)) == ".txt"))
-        .select("control_file", F.expr("substring(control_file, 1, length(control_file) - 4)").alias("_cstem"))
-    )
-    feeds = feeds.withColumn("_cstem", F.concat(F.lit(CONTROL_FILE_PREFIX), F.col("_stem")))
+    controls = landing_files.select(F.col("file_name").alias("control_file")).distinct()
+    controls = controls.withColumn("_cstem", control_file_stem(F.col("control_file")))
+    feeds = feeds.withColumn("_cstem", control_stem(F.col("file_name")))
     return feeds.join(controls, "_cstem", "left").groupBy("file_name", "received_at").agg(
         F.min("control_file").alias("control_file")
     )

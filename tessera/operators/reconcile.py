@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tessera.functions.codes import control_key_type, control_stem, file_stem
+from tessera.functions.codes import control_file_stem, control_key_type, control_stem
 from tessera.functions.text import strip_thousands_decimal, strip_thousands_long
 from tessera.operators.context import VALID_TYPES
-from tessera.sources.feed import only_control_files, split_control_lines
+from tessera.sources.feed import split_control_lines
 
 MONEY = DecimalType(18, 2)
 MEASURES = ["core", "core_surcharge", "retirement", "retirement_surcharge"]
@@ -155,8 +155,8 @@ def trailer_totals(ctl_totals: DataFrame) -> DataFrame:
 
 
 def control_fields(control_lines: DataFrame) -> DataFrame:
-    """Control-file lines of ``.txt``/``.TXT`` files, deduplicated, split into seven raw fields."""
-    lines = only_control_files(control_lines).select("source_file", "line").distinct()
+    """Distinct control-file lines split into seven raw fields."""
+    lines = control_lines.select("source_file", "line").distinct()
     return split_control_lines(lines.withColumn("line_no", F.lit(None).cast("bigint")))
 
 
@@ -164,7 +164,7 @@ def declared_totals(control_lines: DataFrame) -> DataFrame:
     """Declared count and four amounts per control line, keyed by the control file's stem."""
     f = control_fields(control_lines)
     return f.select(
-        file_stem(F.col("source_file")).alias("control_stem"),
+        control_file_stem(F.col("source_file")).alias("control_stem"),
         F.col("source_file").alias("control_file"),
         control_key_type(F.col("tipo_registro")).alias("record_type"),
         strip_thousands_long(F.col("casos")).alias("declared_count"),
@@ -176,10 +176,9 @@ def declared_totals(control_lines: DataFrame) -> DataFrame:
 
 
 def pair_control(files: DataFrame, control_lines: DataFrame) -> DataFrame:
-    """Each feed file with the name of its control file ('FECH' + stem), null when there is none."""
-    controls = only_control_files(control_lines).select(
-        F.col("source_file").alias("control_file")
-    ).distinct().withColumn("control_stem", file_stem(F.col("control_file")))
+    """Each feed file with the name of its control file, 'FECH' + stem + '.txt' in any letter case, else null."""
+    controls = control_lines.select(F.col("source_file").alias("control_file")).distinct()
+    controls = controls.withColumn("control_stem", control_file_stem(F.col("control_file")))
     paired = files.select("source_file").withColumn("control_stem", control_stem(F.col("source_file")))
     return paired.join(controls, "control_stem", "left").groupBy("source_file").agg(
         F.min("control_file").alias("control_file")

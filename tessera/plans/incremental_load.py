@@ -48,7 +48,9 @@ def load_day_by_day(
     if not exists(spark, log):
         load_log.write.parquet(log)
 
-    feeds = only_feed_files(landing)
+    pending = au.pending_files(kept_table(spark, registry), spark.read.parquet(log))
+    # Files that are loaded already are skipped by name, so their lines are not decoded.
+    feeds = only_feed_files(landing).join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     decoded = checkpointed(prepare(feeds, fecha_proceso))
     held = materialize(
         feeds.select("source_file").distinct().join(decoded.context.files, "source_file", "left"), "landed-files"
@@ -67,8 +69,9 @@ def load_day_by_day(
             chosen = plan.filter("action = 'load'").select("source_file", F.col("transfer_date").alias("fecha_carga"))
             records = decoded.records.join(chosen, "source_file", "left_semi")
             batch = Decoded(decoded.context, records, fecha_proceso)
-            added = stage_and_promote(spark, landing, root, fecha_proceso, chosen, batch).promoted
-            _close_run(spark, root, chosen, fecha_proceso, run_kind)
+            result = stage_and_promote(spark, landing, root, fecha_proceso, chosen, batch)
+            added = result.promoted
+            _close_run(spark, root, result.store, chosen, fecha_proceso, run_kind)
         total += added
         runs.append((day, files.get("load", 0), files.get("reject", 0), files.get("skip", 0), added, total))
     return spark.createDataFrame(runs, RUN_COLUMNS)
@@ -96,9 +99,8 @@ def _plan_of_day(registry: DataFrame, log: DataFrame, held: DataFrame, day: _dt.
     )
 
 
-def _close_run(spark: SparkSession, root: str, chosen: DataFrame, loaded_at: _dt.datetime, run_kind: str) -> None:
+def _close_run(spark: SparkSession, root: str, store: LayeredStore, chosen: DataFrame, loaded_at: _dt.datetime, run_kind: str) -> None:
     """Mark the run's files as loaded in the registry, then log them; the log row says that a file is complete."""
-    store = LayeredStore(spark, root)
     counts = record_counts(type_totals({name: store.staged(name) for name in TABLE_NAMES}))
     rows = materialize(au.load_log_rows(chosen, loaded_total(counts, chosen), loaded_at, run_kind), "load-log-rows")
     done = chosen.select(F.col("source_file").alias("file_name"), F.lit(1).alias("_done"))

@@ -58,6 +58,7 @@ from tessera.plans.decode import Decoded, decode_without_payment, prepare
 from tessera.plans.reconciliation import Reconciliation, reconcile
 from tessera.session import materialize, work_dir
 from tessera.sinks.kept import update_table
+from tessera.sinks.layers import LayeredStore
 from tessera.sources.feed import (
     lines_of_files,
     only_control_files,
@@ -691,10 +692,42 @@ def incremental_landing_load(spark: SparkSession, tables_dir: str, root: str | N
     return load_day_by_day(spark, *tables, root=root or work_dir(spark, "incremental-load"), fecha_proceso=DEFAULT_RUN_TIME)
 
 
+def _loaded_store(spark: SparkSession, tables_dir: str, root: str | None) -> LayeredStore:
+    """The record tables kept under ``root``, or those of all accepted files, loaded into a new folder."""
+    from tessera.plans.daily_load import stage_and_promote as _run
+
+    if root:
+        return LayeredStore(spark, root)
+    return _run(spark, landing(spark, tables_dir), work_dir(spark, "stored"), DEFAULT_RUN_TIME).store
+
+
+def load_date_reconciliation(
+    spark: SparkSession, tables_dir: str, root: str | None = None, load_date: _dt.date | None = None
+) -> DataFrame:
+    """What the target tables hold for each load date, or only for ``load_date``, against the senders' declared totals.
+
+    ``root`` is the folder that keeps the record tables; without it all accepted files are loaded first.
+    """
+    from tessera.plans.stored import reconcile_load_dates
+
+    store = _loaded_store(spark, tables_dir, root)
+    return reconcile_load_dates(store, read_table(spark, tables_dir, "control_lines"), load_date)
+
+
+def column_profile(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every column of the target tables: type, rows, nulls, range, distinct values and median.
+
+    ``root`` is the folder that keeps the record tables and their profiles. Only files that have none yet are read.
+    """
+    from tessera.plans.stored import merged_profile, profile_new_files
+
+    store = _loaded_store(spark, tables_dir, root)
+    return merged_profile(profile_new_files(store), store)
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of each decoded table, counted while the tables are written."""
     from tessera.plans.daily_load import checkpointed
-    from tessera.sinks.layers import LayeredStore
 
     d = checkpointed(decoded(spark, tables_dir))
     store = LayeredStore(spark, work_dir(spark, "profile"))

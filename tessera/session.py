@@ -11,13 +11,33 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Folders written by materialize in this process, by the DataFrame that reads them.
 _written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
+# Independent jobs submitted at the same time; they share the cluster.
+PARALLEL_JOBS = 4
+
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """``work`` done for each of a few items, ``PARALLEL_JOBS`` at a time, with the results in order.
+
+    The work submits Spark jobs that don't depend on each other, such as one table's write each.
+    """
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
     sc = spark.sparkContext
