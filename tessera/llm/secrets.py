@@ -3,7 +3,7 @@
 Known forms are credentials assigned to a telling name, access key ids and long hexadecimal runs. Besides, a window
 slides over every long run of hexadecimal, base32, base36 or base64 characters, and a run counts as a secret if the Shannon entropy of
 some window reaches the bound of its character class. The entropy follows from character counts that are updated by
-the one character that enters and the one that leaves. Runs on the allow-list are let go.
+the one character that enters and the one that leaves. What is on the allow-list is taken out of a run first.
 """
 
 from __future__ import annotations
@@ -56,23 +56,29 @@ KNOWN_FORMS = [
     KnownForm("hex", r"[0-9a-f]{32,}", "", r"[0-9a-f]{32}"),
 ]
 # Of random windows, one in 200 or fewer stay below their class's bound. Words reach the bounds too, so a run must also
-# have digits between letters, or small and capital letters in turns.
+# have digits between letters, or small and capital letters in turns. A path may have those in a name or two; with a
+# slash, a run must have a random part of a window's length, or two changes that names like "Main2Activity" don't have.
+_MIXED = r"(?:[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z][A-Z])"
+_UNLIKE_NAMES = r"(?:[A-Z][a-z][A-Z]|[0-9][A-Za-z]{1,2}[0-9]|[a-z][0-9]+[a-z])"
 CHARACTER_CLASSES = [
-    CharacterClass("random_hex", _alone("0-9a-fA-F"), 2.8, r"(?=.*[0-9])(?=.*[a-fA-F])"),
-    CharacterClass("random_base36", _alone("a-z0-9"), 3.3, r"(?=.*[g-z]).*[a-z][0-9]+[a-z]"),
-    CharacterClass("random_base32", _alone("A-Z0-9"), 3.25, r"(?=.*[G-Z]).*[A-Z][0-9]+[A-Z]"),
+    CharacterClass("random_hex", _alone("0-9a-fA-F"), 2.8, r"^(?=.*[0-9])(?=.*[a-fA-F])"),
+    CharacterClass("random_base36", _alone("a-z0-9"), 3.3, r"^(?=.*[g-z]).*[a-z][0-9]+[a-z]"),
+    CharacterClass("random_base32", _alone("A-Z0-9"), 3.25, r"^(?=.*[G-Z]).*[A-Z][0-9]+[A-Z]"),
     CharacterClass(
         "random_base64",
         rf"[A-Za-z0-9+/_-]{{{WINDOW},}}",
         3.55,
-        r"(?=.*[a-z])(?=.*[A-Z]).*(?:[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z][A-Z])",
+        rf"^(?=.*[a-z])(?=.*[A-Z])(?:(?:.*/)?(?=[^/]{{{WINDOW}}})[^/]*{_MIXED}|(?:.*?{_UNLIKE_NAMES}){{2}})",
     ),
 ]
-# Long strings that are no secrets: UUIDs, character tables, and placeholders.
-ALLOWED = [
-    r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",
-    r"(?i)abcdefgh|01234567|example|placeholder|changeme|x{6}",
-]
+# Strings that are no secrets, with their lengths: UUIDs, character tables, and placeholders.
+ALLOWED = {
+    r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}": 36,
+    r"(?i)abcdefgh|01234567|changeme": 8,
+    r"(?i)example": 7,
+    r"(?i)placeholder": 11,
+    r"(?i)x{6}": 6,
+}
 MARK = "[secret]"
 
 
@@ -122,9 +128,11 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
 
 def _runs_of(text: Column, rank: int, kind: CharacterClass) -> Column:
     """Runs of one class whose entropy is worth measuring."""
-    allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
+    rest = text
+    for pattern, length in ALLOWED.items():
+        rest = F.regexp_replace(rest, pattern, " " * length)
     runs = F.transform(
-        F.filter(_found(text, kind.pattern), lambda m: m["match"].rlike(kind.needed) & ~m["match"].rlike(allowed)),
+        F.filter(_found(rest, kind.pattern), lambda m: m["match"].rlike(kind.needed)),
         lambda m: F.struct(
             m["start"].alias("start"),
             F.lit(rank).alias("rank"),

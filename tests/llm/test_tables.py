@@ -1,11 +1,14 @@
 """Jobs on conversations, vectors and urls, and the order of the pipeline."""
 
 import hashlib
+import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import conversations, urls, vector_search
@@ -95,3 +98,30 @@ def test_longest_rule_decides(spark, model):
 
 def test_stages_name_their_order():
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "contamination", "secrets", "packing"]
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    chance, words = random.Random(11), [f"w{i}" for i in range(400)]
+
+    def prose(n):
+        return " ".join(chance.choices(words, k=n))
+
+    texts = {i: prose(80) for i in range(400)}
+    for i in range(0, 400, 4):  # Made-up insults, so that there is something to learn.
+        texts[i] += (" you " + chance.choice(["blockhead", "nitwit", "dunce"]) + " " + prose(15)) * 2
+    question, key = prose(30), "Zx9Qw3Er7Ty1Ui5Op8As2Df"  # A key made up for this test.
+    texts |= {501: texts[1] + " more", 502: prose(20) + " " + question + " " + prose(20), 503: f"{prose(50)} key {key}.", 504: None, 505: None}
+    folder = str(tmp_path)
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, t, "en", "s", None if t is None else len(t)) for i, t in texts.items()]
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    packed = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
+    clean = {i for i in range(400) if i % 4} | {503, 504, 505}
+    assert set(packed) == clean
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = tokenizer.encode(texts[503].replace(key, "[secret]"), add_special_tokens=False).ids + [0]
+    assert packed[503].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert max(r.offset + r.length for r in packed.values()) <= 2048
