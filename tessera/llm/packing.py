@@ -8,21 +8,25 @@ displaces. The islands' best packings then migrate into one last population, who
 
 from __future__ import annotations
 
+import json
 import os
 import random
+import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from tessera.llm.word_memory import WordMemory
 from tessera.session import materialize
 
 CAPACITY = 2048
@@ -31,29 +35,54 @@ LOT_PIECES = 4096
 ISLANDS = 2
 POPULATION = 6
 GENERATIONS = 10
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
+KNOWN_PIECES = 200_000
+# Texts of visible ASCII and Latin-1 characters, for which lower case and character classes are beyond doubt.
+LATIN = re.compile(r"[!-~\xa1-\xac\xae-\xff]*").fullmatch
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian bytes, from a tokenizer that never joins text across white space.
 
-    Words repeat, so each is tokenised once and remembered, up to ``KNOWN_WORDS`` of them at a time.
+    Words repeat, and so do the pieces that the tokenizer cuts them into, so each is tokenised once and remembered while
+    it keeps coming. Words of Latin letters are cut here by the tokenizer's own pattern; all others, and those that may
+    hold a special string, go through the tokenizer whole.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        parts = json.loads(definition)
+        self.tokenizer, self.of_pieces = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.of_pieces.normalizer = normalizers.Sequence([])
+        byte_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.of_pieces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), byte_symbols])
+        self.cut = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        last = [i for token, i in parts["model"]["vocab"].items() if token.endswith(parts["model"]["end_of_word_suffix"])]
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_piece[last] = True
+        self.words = WordMemory(self.encode_words, KNOWN_WORDS)
+        self.pieces = WordMemory(self.encode_pieces, KNOWN_PIECES)
+
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        ids = _ids(self.of_pieces, " ".join(pieces))
+        written, start = ids.tobytes(), 0
+        for end in (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist():
+            yield written[start:end]
+            start = end
+
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        texts = [w.decode() for w in words]
+        cut = [self.cut(t.lower()) if LATIN(t) and "<|" not in t else None for t in texts]
+        encoded = self.pieces.of([piece for pieces in cut if pieces for piece in pieces])
+        for text, pieces in zip(texts, cut, strict=True):
+            yield _ids(self.tokenizer, text).tobytes() if pieces is None else b"".join(islice(encoded, len(pieces)))
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(self.words.of(text.split()))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(maxsize=1)

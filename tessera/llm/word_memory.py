@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Generic, TypeVar
 
+K = TypeVar("K", bound=Hashable)
 T = TypeVar("T")
 
 
-class WordMemory(Generic[T]):
+class WordMemory(Generic[K, T]):
     """Looks words up and works out only new ones.
 
     Once ``limit`` words are held, they become the earlier ones and a new set begins; words that come again move over.
@@ -16,12 +17,12 @@ class WordMemory(Generic[T]):
     makes its set as large).
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], Iterable[T]], limit: int) -> None:
+    def __init__(self, work_out: Callable[[list[K]], Iterable[T]], limit: int) -> None:
         self.work_out, self.limit = work_out, limit
-        self.recent: dict[bytes, T] = {}
-        self.earlier: dict[bytes, T] = {}
+        self.recent: dict[K, T] = {}
+        self.earlier: dict[K, T] = {}
 
-    def of(self, words: list[bytes]) -> Iterator[T]:
+    def of(self, words: list[K]) -> Iterator[T]:
         """The value of every word, in order."""
         missing = set(words).difference(self.recent)
         if missing and len(self.recent) + len(missing) > self.limit:
