@@ -493,6 +493,13 @@ def incident_days_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.incident_days_by_type(decoded(spark, tables_dir).table("worker_incident"))
 
 
+def overlapping_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods for which the same kind of incident was reported more than once for a worker."""
+    from tessera.operators.incidents import overlapping_incidents as overlaps
+
+    return overlaps(decoded(spark, tables_dir).table("worker_incident"))
+
+
 def top_employers_by_amount(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return an.top_employers_by_amount(decoded(spark, tables_dir).table("payment"), k)
 
@@ -518,6 +525,13 @@ def trailer_detail_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.trailer_detail_check(decoded(spark, tables_dir).records)
 
 
+def trailer_gap_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank trailers that differ from their payment lines, with the employer groups that make up the difference."""
+    from tessera.operators.explain import trailer_gap_explanation as explain
+
+    return explain(materialize(decoded(spark, tables_dir).records, "records"))
+
+
 def distinct_workers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.distinct_workers_approx(decoded(spark, tables_dir).table("worker_detail"))
 
