@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
 from tessera.operators.analytics import EMPLOYER_ATTRIBUTES
+from tessera.operators.reconcile import MONEY
 
 
 def _filled(c: Column) -> Column:
@@ -55,6 +56,36 @@ def employer_history(days: DataFrame) -> DataFrame:
     )
 
 
+def office_collections(payment: DataFrame, history: DataFrame) -> DataFrame:
+    """Payments and amounts per month and office, each credited to the office in charge of the employer on that day.
+
+    ``history`` is that of :func:`employer_history`. A payment before an employer's first version counts for that
+    version's office; one without a date or a known employer has no office. Payments are added up per employer and day
+    before they meet the history, and every day falls into one version only, so no payment is lost or doubled.
+    """
+    amounts = {"core": ["imp_imss"], "retirement": ["imp_rcv"], "housing": ["imp_apo_pat", "imp_amor_info"]}
+    per_day = payment.groupBy(clean_text(F.col("reg_patron")).alias("employer"), "fec_pago").agg(
+        F.count(F.lit(1)).alias("payments"),
+        *[sum((F.sum(c) for c in names[1:]), F.sum(names[0])).cast(MONEY).alias(name) for name, names in amounts.items()],
+    )
+    first = F.row_number().over(Window.partitionBy("cve_reg_patronal").orderBy("valid_from")) == 1
+    versions = history.select(
+        F.col("cve_reg_patronal").alias("_employer"),
+        F.when(~first, F.col("valid_from")).alias("_from"),
+        F.col("valid_to").alias("_to"),
+        "cve_delegacion",
+        "cve_subdelegacion",
+    )
+    day = F.col("fec_pago")
+    valid = (F.col("_from").isNull() | (day >= F.col("_from"))) & (F.col("_to").isNull() | (day <= F.col("_to")))
+    credited = per_day.join(versions, (F.col("employer") == F.col("_employer")) & day.isNotNull() & valid, "left")
+    return credited.groupBy(F.date_format(day, "yyyy-MM").alias("pay_month"), "cve_delegacion", "cve_subdelegacion").agg(
+        F.sum("payments").alias("payments"),
+        F.count_distinct(F.when(F.col("employer") != "", F.col("employer"))).alias("employers"),
+        *[F.sum(name).cast(MONEY).alias(name) for name in amounts],
+    )
+
+
 def payment_gaps(payment: DataFrame) -> DataFrame:
     """Runs of calendar months without a payment between two paid months of an employer.
 

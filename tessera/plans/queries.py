@@ -567,6 +567,15 @@ def employer_attribute_history(spark: SparkSession, tables_dir: str, root: str |
     return em.employer_history(kept)
 
 
+def office_collections(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Collected contributions per month and office, by the office in charge on the payment date.
+
+    ``root`` is where :func:`employer_attribute_history` keeps its table between runs.
+    """
+    history = employer_attribute_history(spark, tables_dir, root)
+    return em.office_collections(decoded(spark, tables_dir).table("payment"), history)
+
+
 def employer_payment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return em.payment_gaps(decoded(spark, tables_dir).table("payment"))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -118,3 +119,29 @@ def test_trailers_against_the_trailers_below_them(spark):
     assert of_07 == {
         3: (3, 3, 2.0, 2.0, True), 4: (1, 0, 1.0, 0.0, False), 5: (4, 4, 3.0, 3.0, True), 6: (0, 0, 0.0, 0.0, True),
     }
+
+
+def test_payments_go_to_the_office_in_charge_on_their_day(spark):
+    chance, new_year = random.Random(12), dt.date(2024, 1, 1)
+    offices = {e: {new_year + dt.timedelta(chance.randrange(200)): chance.choice("123") for _ in range(chance.randint(1, 5))} for e in ("A", "B", "C")}
+    attrs = ", ".join(f"{a}:string" for a in EMPLOYER_ATTRIBUTES)
+    days = [
+        (e, day, tuple(office if a.startswith("cve_") else "x" for a in EMPLOYER_ATTRIBUTES)) for e, of_day in offices.items() for day, office in of_day.items()
+    ]
+    history = employers.employer_history(spark.createDataFrame(days, f"cve_reg_patronal string, fecha_carga date, attrs struct<{attrs}>"))
+    edges = [day + dt.timedelta(k) for of_day in offices.values() for day in of_day for k in (-1, 0, 1)]
+    payments = [(chance.choice(["A", "@B", "C", "D", "", None]), chance.choice([*edges, None]), *(Decimal(chance.randrange(999)) for _ in range(4))) for _ in range(500)]
+    want = defaultdict(lambda: [0, set(), 0, 0, 0])
+    for key, day, core, retirement, housing, loan in payments:
+        employer, office = (key or "").replace("@", ""), None
+        if day and employer in offices:
+            known = sorted(offices[employer])
+            office = offices[employer][max((d for d in known if d <= day), default=known[0])]
+        row = want[day and day.strftime("%Y-%m"), office, office]
+        row[0] += 1
+        row[1] |= {employer} - {""}
+        for i, amount in enumerate((core, retirement, housing + loan), 2):
+            row[i] += amount
+    columns = "reg_patron string, fec_pago date, " + ", ".join(f"{c} decimal(12,2)" for c in ("imp_imss", "imp_rcv", "imp_apo_pat", "imp_amor_info"))
+    got = employers.office_collections(spark.createDataFrame(payments, columns), history).collect()
+    assert {tuple(r) for r in got} == {(*k, v[0], len(v[1]), *v[2:]) for k, v in want.items()} and len(got) == len(want)
