@@ -435,6 +435,13 @@ def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def reconciliation_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's differences from its control file, split into unpaid groups, repeated payments and the rest."""
+    from tessera.plans.reconciliation import reconciliation_breakdown as breakdown
+
+    return breakdown(materialized(spark, tables_dir), read_table(spark, tables_dir, "control_lines"))
+
+
 def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation(spark, tables_dir).verdict.drop("control_file")
 

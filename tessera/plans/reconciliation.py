@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import reconcile as rc
@@ -71,14 +71,12 @@ def type_totals_from_records(decoded: Decoded) -> DataFrame:
     layout fields the tables use.
     """
     from tessera.operators.enrich import GROUP_KEYS, group_key
-    from tessera.operators.layout import field_column
     from tessera.operators.repeating import numbered_incidents
     from tessera.plans.feed_layout import PAYMENT_JOIN, TABLES
 
     matches = decoded.payments.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_matches"))
-    matrix_fields = _measure_fields()
     parts = []
-    for name, (types, layout) in TABLES.items():
+    for name, (types, _) in TABLES.items():
         if name == "worker_incident":
             rows = numbered_incidents(decoded.records, dedupe=decoded.dedupe_incidents, numbered=False)
         else:
@@ -88,23 +86,68 @@ def type_totals_from_records(decoded: Decoded) -> DataFrame:
             key, folio = PAYMENT_JOIN[name]
             rows = group_key(rows, key, folio).join(matches, GROUP_KEYS)
             weight = F.col("_matches")
-        measures = {}
-        if layout is not None:
-            by_name = {f.name: f for f in layout}
-            p = F.col("payload")
-            for measure, names in matrix_fields.get(name, {}).items():
-                total = None
-                for n in names:
-                    c = field_column(by_name[n], p).cast(rc.MONEY)
-                    total = c if total is None else total + c
-                measures[measure] = total
-        parts.append(rc.weighted_measures(rows, measures, F.col("record_type"), weight))
+        parts.append(rc.weighted_measures(rows, line_measures(name), F.col("record_type"), weight))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return rc.totals_from_measured(out)
 
 
+def line_measures(name: str) -> dict[str, Column]:
+    """The control measures of a table's lines, computed from their payloads; missing ones are 0."""
+    from tessera.operators.layout import field_column
+    from tessera.plans.feed_layout import TABLES
+
+    by_name = {f.name: f for f in TABLES[name][1] or []}
+    measures = {}
+    for measure, names in _measure_fields().get(name, {}).items():
+        amounts = [field_column(by_name[n], F.col("payload")).cast(rc.MONEY) for n in names]
+        measures[measure] = sum(amounts[1:], amounts[0])
+    return measures
+
+
+# Types whose records are kept only as often as their group has payment lines, with their tables.
+JOINED_TYPES = {"02": "employer_header", "03": "worker_detail", "05": "employer_summary", "06": "payment_validation"}
+
+
+def reconciliation_breakdown(decoded: Decoded, control_lines: DataFrame) -> DataFrame:
+    """Why a file's joined records differ from its control file, for each type that the control file declares.
+
+    Of every measure, ``difference`` is what is declared beyond the table's total. ``lost`` is what lines of unpaid groups
+    lack, ``extra`` what repeated payments doubled, and ``unexplained`` what is declared beyond all lines once each, so
+    that difference = lost - extra + unexplained.
+    """
+    from tessera.operators.enrich import GROUP_KEYS, group_key
+    from tessera.plans.feed_layout import PAYMENT_JOIN
+
+    matches = decoded.payments.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_matches"))
+    lines = None
+    for record_type, name in JOINED_TYPES.items():
+        rows = group_key(decoded.records.filter(F.col("record_type") == record_type), *PAYMENT_JOIN[name])
+        measures, nothing = line_measures(name), F.lit(0).cast(rc.MONEY)
+        part = rows.join(matches, GROUP_KEYS, "left").select(
+            "source_file",
+            "record_type",
+            F.coalesce("_matches", F.lit(0)).alias("m"),
+            F.lit(1).cast(rc.MONEY).alias("count"),
+            *[measures.get(c, nothing).cast(rc.MONEY).alias(c) for c in ("core", "retirement")],
+        )
+        lines = part if lines is None else lines.unionByName(part)
+    kinds = {"count": "bigint", "core": "decimal(18,2)", "retirement": "decimal(18,2)"}
+    weights = {"all": F.lit(1), "lost": F.when(F.col("m") == 0, 1).otherwise(0), "extra": F.greatest(F.col("m") - 1, F.lit(0))}
+    sums = [F.sum(F.col(c) * w).alias(f"{part}_{c}") for c in kinds for part, w in weights.items()]
+    found = lines.groupBy("source_file", "record_type").agg(*sums)
+    declared = rc.declared_for_files(accepted_files(decoded), control_lines).filter(F.col("record_type").isin(list(JOINED_TYPES)))
+    stated = declared.groupBy("source_file", "record_type").agg(*[F.sum(f"declared_{c}").alias(f"declared_{c}") for c in kinds])
+    out = []
+    for c, kind in kinds.items():
+        every, lost, extra = (F.coalesce(f"{part}_{c}", F.lit(0)) for part in ("all", "lost", "extra"))
+        unexplained = F.col(f"declared_{c}") - every
+        values = {"difference": unexplained + lost - extra, "lost": lost, "extra": extra, "unexplained": unexplained}
+        out += [value.cast(kind).alias(f"{part}_{c}") for part, value in values.items()]
+    return stated.join(found, ["source_file", "record_type"], "left").select("source_file", "record_type", *out)
+
+
 def _measure_fields() -> dict[str, dict[str, list[str]]]:
     """Field names summed into each control measure, per table."""
     trailer = {

@@ -7,7 +7,7 @@ import pytest
 
 from tessera.operators.audit import pending_files
 from tessera.plans.decode import prepare
-from tessera.plans.reconciliation import reconcile
+from tessera.plans.reconciliation import reconcile, reconciliation_breakdown
 
 
 def line(number, kind, **fields):
@@ -96,3 +96,15 @@ def test_pending_files_find_the_same_control_file(spark):
     registry = spark.createDataFrame([(n, dt.datetime(2024, 1, 3), s) for n, s in names], "file_name string, received_at timestamp, status int")
     log = spark.createDataFrame([], "nom_archivo string")
     assert [r.control_file for r in pending_files(registry, log).collect()] == ["FECHA1.TxT"]
+
+
+def test_breakdown_names_unpaid_groups_and_repeated_payments(spark):
+    """One worker of 10.00 and 5.00 each: group B is lost, group C counts twice, and a fourth one is only declared."""
+    control = landing(spark, {"FECHA1.TXT": [" 035303^4^41.50^0^15^0^OK", " 035302^3^0^0^0^0^OK", " 035305^1^2^0^3^0^OK", " 035307^3^0^0^0^0^OK"]})
+    decoded = prepare(landing(spark, {"A1.csv": FEED}), dt.datetime(2024, 1, 3))
+    got = {r.record_type: [str(v) for v in r[2:]] for r in reconciliation_breakdown(decoded, control).collect()}
+    assert got == {
+        "02": ["0", "1", "1", "0"] + ["0.00"] * 8,
+        "03": ["1", "1", "1", "1", "11.50", "10.00", "10.00", "11.50", "0.00", "5.00", "5.00", "0.00"],
+        "05": ["1", "0", "0", "1", "2.00", "0.00", "0.00", "2.00", "3.00", "0.00", "0.00", "3.00"],
+    }
