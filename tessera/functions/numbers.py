@@ -58,3 +58,15 @@ def base62_amount(c: Column) -> Column:
         .otherwise(F.lit(Decimal(0)))
         .cast(DecimalType(6, 2))
     )
+
+
+def digit_text(c: Column, length: int, scale: int) -> Column:
+    """An amount as ``length`` digits with ``scale`` implied decimals, as :func:`implied_decimal` reads it."""
+    return F.lpad((c * F.lit(10**scale)).cast(DecimalType(38, 0)).cast("string"), length, "0")
+
+
+def base62_text(c: Column) -> Column:
+    """An amount of at most 2383.27 as three base-62 characters, as :func:`base62_amount` reads it."""
+    cents = (c * 100).cast("int")
+    places = [F.floor(cents / 3844), F.floor(cents / 62) % 62, cents % 62]
+    return F.concat(*[F.substring(F.lit(BASE62_ALPHABET), (place + 1).cast("int"), F.lit(1)) for place in places])

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType
 
 from tessera.functions.codes import masked_credit, office_code
 from tessera.functions.dates import date_or_default, strict_date
-from tessera.functions.numbers import base62_amount, implied_decimal
+from tessera.functions.numbers import base62_amount, base62_text, digit_text, implied_decimal
 from tessera.functions.text import clean_text, text_field
 
 # Width of a fixed-width payload.
@@ -108,6 +108,36 @@ def raw_slices(df: DataFrame, layout: Sequence[Field], keep: Sequence[str] = (),
     )
 
 
+# How the values of each conversion are written, so that reading them gives the same values. Missing ones are blank.
+WRITERS: dict[str, Callable[..., Column]] = {
+    "amount": lambda c, length, scale: digit_text(c, length, scale),
+    "date": lambda c: F.date_format(c, "yyyyMMdd"),
+    "date_or_1900": lambda c: F.date_format(c, "yyyyMMdd"),
+    "base62": base62_text,
+}
+
+
+def fixed_width(pieces: Sequence[tuple[int, int, Column]], width: int = PAYLOAD_WIDTH) -> Column:
+    """One line of ``width`` characters from texts at ``(position, length)``; nulls and gaps are blank."""
+    parts, reached = [], 1
+    for pos, length, text in sorted(pieces, key=lambda piece: piece[0]):
+        parts += [F.lit(" " * (pos - reached)), F.rpad(F.coalesce(text, F.lit("")), length, " ")]
+        reached = pos + length
+    return F.concat(*parts, F.lit(" " * (width + 1 - reached)))
+
+
+def written_fields(layout: Sequence[Field]) -> list[tuple[int, int, Column]]:
+    """The pieces of a table's payload, for :func:`fixed_width`: the reverse of :func:`project`.
+
+    Of fields that overlap, text that was kept as it stood goes before cleaned text, and longer before shorter fields.
+    """
+    pieces: list[tuple[int, int, Column]] = []
+    for f in sorted((f for f in layout if f.kind == "slice"), key=lambda f: (f.conv == "clean", -f.length)):
+        if all(f.pos + f.length <= pos or pos + length <= f.pos for pos, length, _ in pieces):
+            pieces.append((f.pos, f.length, WRITERS.get(f.conv, lambda c: c)(F.col(f.name), *f.args)))
+    return pieces
+
+
 def check_layout(layout: Sequence[Field], width: int = PAYLOAD_WIDTH) -> list[str]:
     """Problems of a layout: fields past ``width``, unknown conversions, repeated names."""
     problems = []

@@ -755,6 +755,18 @@ def column_profile(spark: SparkSession, tables_dir: str, root: str | None = None
     return merged_profile(profile_new_files(store), store)
 
 
+def feed_rewrite(spark: SparkSession, tables_dir: str, root: str | None = None, path: str | None = None) -> DataFrame:
+    """The target tables written back as feed and control files under ``path``, checked by loading them again.
+
+    ``root`` is the folder that keeps the record tables; without it all accepted files are loaded first.
+    """
+    from tessera.plans.decode import TABLE_NAMES
+    from tessera.plans.rewrite import rewrite_feeds
+
+    store = _loaded_store(spark, tables_dir, root)
+    return rewrite_feeds(spark, {name: store.target(name) for name in TABLE_NAMES}, path)
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of each decoded table, counted while the tables are written."""
     from tessera.plans.daily_load import checkpointed
