@@ -767,6 +767,17 @@ def feed_rewrite(spark: SparkSession, tables_dir: str, root: str | None = None,
     return rewrite_feeds(spark, {name: store.target(name) for name in TABLE_NAMES}, path)
 
 
+def pseudonymised_release(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Worker details and incidents without personal data, under tokens that join across tables, files and releases.
+
+    Releases made with the same ``secret`` use the same tokens. Without one, a new secret is drawn and forgotten.
+    """
+    from tessera.operators.pseudonyms import release
+
+    d = materialized(spark, tables_dir)
+    return release(d.table("worker_detail"), d.table("worker_incident"), secret)
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of each decoded table, counted while the tables are written."""
     from tessera.plans.daily_load import checkpointed
