@@ -8,6 +8,7 @@ k-th best score any more. Queries search one shard first; the k-th score found t
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,7 @@ from tessera.session import materialize
 
 TOP = 5
 SCALE = 256
-SHARD_ROWS = 16_384
-QUERY_ROWS = 2_048
+SHARD_ROWS = 8_192
 LEAF_ROWS = 256
 
 
@@ -88,14 +88,33 @@ class Tree:
         return sorted(best, reverse=True)
 
 
-def _search(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    found = []
-    if len(shard) and len(queries):
-        tree = Tree(shard["vec_id"].to_numpy(), np.stack(shard["vector"].to_numpy()).astype(np.float64))
-        for q in queries.itertuples():
-            best = tree.search(np.asarray(q.query, np.float64), q.query_id, TOP, q.bound)
-            found += [(q.query_id, -negative, score) for score, negative in best]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+def _trees(parts: list[pd.DataFrame]) -> dict[int, Tree]:
+    """A tree for each length of vector."""
+    rows = pd.concat(parts)
+    return {
+        n: Tree(same["vec_id"].to_numpy(), np.stack(same["vector"].to_numpy()).astype(np.float64))
+        for n, same in rows.groupby(rows["vector"].map(len))
+    }
+
+
+def _search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Search shards one after the other; each comes as its vectors, followed by the queries that it is asked."""
+    current, waiting, trees = None, [], {}
+    for frame in frames:
+        found = []
+        for (shard, asks), part in frame.groupby(["shard", "asks"]):
+            if shard != current:
+                current, waiting, trees = shard, [], {}
+            if not asks:
+                waiting.append(part)
+                continue
+            if waiting:
+                trees, waiting = _trees(waiting), []
+            for q in part.itertuples():
+                if len(q.vector) in trees:
+                    best = trees[len(q.vector)].search(np.asarray(q.vector, np.float64), q.vec_id, TOP, q.bound)
+                    found += [(q.vec_id, -negative, score) for score, negative in best]
+        yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
 
 def whole_numbers(vector: Column) -> Column:
@@ -116,40 +135,30 @@ def top_neighbours(vectors: DataFrame, is_query: Column) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Candidates are all rows but those with the query's own id, and equal
     scores go to the smaller ``vec_id``. Rows with a null id, or with a vector that is null, empty or has a null or
-    non-finite component, take no part; of repeated ids one row does. Vectors are searched in shards of about
-    ``SHARD_ROWS`` rows and queries in blocks of about ``QUERY_ROWS``, so no task holds more than one of each.
+    non-finite component, take no part; of repeated ids one row does. A query is compared with vectors of its own length.
+    Every shard of about ``SHARD_ROWS`` rows is held by one task, which reads the queries as a stream.
     """
     usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("vector")).where("vec_id IS NOT NULL AND vector IS NOT NULL")
     rows = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    queries = rows.where(is_query)
     shards = -(-rows.count() // SHARD_ROWS) or 1
-    blocks = -(-queries.count() // QUERY_ROWS) or 1
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    all_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    sharded = rows.select("vec_id", "vector", shard.alias("shard"), all_blocks.alias("block"))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), block.alias("block"))
+    none = F.lit(float("-inf"))
+    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    sharded = rows.select("vec_id", "vector", none.alias("bound"), home.alias("shard"), F.lit(False).alias("asks"))
+    asked = rows.where(is_query).select("vec_id", "vector", none.alias("bound"), home.alias("shard"), F.lit(True).alias("asks"))
 
     def search(questions: DataFrame) -> DataFrame:
-        return (
-            sharded.groupBy("shard", "block")
-            .cogroup(questions.groupBy("shard", "block"))
-            .applyInPandas(_search, "query_id long, vec_id long, score long")
-        )
+        both = sharded.unionByName(questions).repartitionById(shards, F.col("shard"))
+        return both.sortWithinPartitions("shard", "asks").mapInPandas(_search, "query_id long, vec_id long, score long")
 
-    none = F.lit(float("-inf"))
-    home = F.pmod("block", F.lit(shards)).cast("int")
-    first = materialize(search(asked.select("*", home.alias("shard"), none.alias("bound"))), "first-shard")
+    first = materialize(search(asked), "first-shard")
     if shards > 1:
         kth = F.when(F.size("best") == TOP, -F.element_at("best", -1)["less"]).cast("double")
-        others = asked.join(_best(first).select("query_id", kth.alias("kth")), "query_id", "left").select(
-            "query_id",
-            "query",
-            "block",
-            F.coalesce("kth", none).alias("bound"),
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        bounds = _best(first).select(F.col("query_id").alias("vec_id"), kth.alias("kth"))
+        others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard")))
+        rest = asked.join(bounds, "vec_id", "left").select(
+            "vec_id", "vector", F.coalesce("kth", none).alias("bound"), others.alias("shard"), "asks"
         )
-        first = first.unionByName(search(others.where(F.col("shard") != home)))
+        first = first.unionByName(search(rest))
     ranked = _best(first).select("query_id", F.posexplode("best").alias("place", "found"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", (-F.col("found.less")).alias("score"))
 

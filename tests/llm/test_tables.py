@@ -56,11 +56,10 @@ def test_conversations_read_back_as_they_were_said(spark):
 
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
-    monkeypatch.setattr(vector_search, "QUERY_ROWS", 5)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
     chance = np.random.default_rng(1)
     rows = [(i, [float(x) for x in (np.ones(4) if i % 3 == 0 else chance.normal(size=4))]) for i in range(600)]
-    odd = [(1000, None), (1050, [1.0, None, 1.0, 1.0]), (1100, [float("nan")] * 4), (None, [9.0] * 4), (1150, [])]
+    odd = [(1000, None), (1050, [1.0, None, 1.0, 1.0]), (1100, [float("nan")] * 4), (None, [9.0] * 4), (1150, []), (1200, [2.0, 1.0]), (1201, [1.0, 1.0])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     got = vector_search.top_neighbours(frame, F.col("vec_id") % 50 == 0).collect()
     whole = np.floor(256 * np.array([v for _, v in rows], np.float32).astype(float))
@@ -69,6 +68,7 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch)
         scores = whole @ whole[q]
         best = [k for k in np.lexsort((np.arange(600), -scores)) if k != q][:5]
         want |= {(q, rank, int(k), int(scores[k])) for rank, k in enumerate(best, 1)}
+    want.add((1200, 1, 1201, 256 * 256 * 3))  # the only other vector of its length
     assert {tuple(r) for r in got} == want and len(got) == len(want)
     assert vector_search.top_neighbours(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
