@@ -1,16 +1,17 @@
 """Log-probabilities of texts under a hidden Markov language model trained on the corpus.
 
-Latent states pass from word to word, and each state has its own word frequencies. The ``FREQUENT_WORDS`` most frequent
-words have a probability of their own in every state. All other words share one symbol there, and divide its
-probability by their counts in the whole corpus, so that every word has an exact probability.
+Latent states pass from word to word, and each state has its own word frequencies. Every word that training texts hold
+``OWN_COUNT`` times has a probability of its own in every state, so the model grows with the corpus. Rarer and unknown words
+share one probability in each state and divide it by their counts, so that every word has an exact probability.
 
-Training is Baum-Welch: each partition computes the expected counts of its texts, Spark adds them up, and new
-parameters follow from the sums. Scoring is the forward recursion over whole texts, scaled at every word.
+The texts are coded once, in blocks with a word list each. Training is Baum-Welch over all whole texts: a round joins
+the words' expected counts, kept as a table, to the blocks' word lists, and sums what the blocks expect under them. Only
+the states' own figures pass through the driver. Scoring is the forward recursion over whole texts, scaled at every word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,176 +23,215 @@ from tessera.llm.words import hashed_words, slices
 from tessera.session import discard, materialize
 
 STATES = 6
-FREQUENT_WORDS = 32_768
-FIRST_TEXTS = 1_000
-FIRST_ROUNDS = 20
-ROUNDS = 2
-PIECE_WORDS = 64
+ROUNDS = 5
+OWN_COUNT = 5
+BACKGROUND = 0.02  # share of the whole corpus's word frequencies in those of every state
+BLOCK_WORDS = 2_000_000  # a block ends with the text that reaches this
 END_WORD = 0  # stands for a text's end among word hashes
-END, OTHER = 0, 1  # symbols of the end and of all words without one of their own
-_SMOOTHING = 0.01
+_SUMS = [f"s{k}" for k in range(STATES)]
+_STATE_COLUMNS = ", ".join(f"{s} double" for s in _SUMS)
+# Numbers of the rows that hold expected counts of other things than words; moves from each state come first.
+_START, _RARE = STATES, STATES + 1
 
 
 @dataclass(frozen=True)
 class Model:
-    """Probabilities of the first state, of the next state by state, and of each symbol (rows) by state."""
-
-    start: np.ndarray
-    move: np.ndarray
-    emit: np.ndarray
-
-    @staticmethod
-    def from_counts(counts: np.ndarray) -> Model:
-        """Normalise counts by (state, slot): the symbols come first, then the next states, then the start."""
-        counts = counts + _SMOOTHING
-        symbols, moves, start = counts[:, : -STATES - 1], counts[:, -STATES - 1 : -1], counts[:, -1]
-        emit = (symbols / symbols.sum(axis=1, keepdims=True)).T
-        return Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), np.ascontiguousarray(emit))
-
-
-def in_pieces(texts: list[np.ndarray]) -> np.ndarray:
-    """Symbol sequences cut into rows of ``PIECE_WORDS``; -1 fills the last row of each."""
-    sizes = np.array([len(t) for t in texts])
-    rows = -(-sizes // PIECE_WORDS)
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out = np.full((rows.sum(), PIECE_WORDS), -1, np.int64)
-    out[np.repeat(np.cumsum(rows) - rows, sizes) + place // PIECE_WORDS, place % PIECE_WORDS] = np.concatenate(texts)
-    return out
-
-
-def expected_counts(pieces: np.ndarray, model: Model) -> np.ndarray:
-    """Expected counts by (state, slot), as :meth:`Model.from_counts` takes them, of pieces from :func:`in_pieces`."""
-    emit = np.concatenate([model.emit, np.ones((1, STATES))]).astype(np.float32)  # row -1: a place without a word
-    move, length = model.move.astype(np.float32), pieces.shape[1]
-    forward, scales = np.empty((length, len(pieces), STATES), np.float32), []
-    now = np.broadcast_to(model.start.astype(np.float32), (len(pieces), STATES))
-    for t in range(length):
-        now = (now @ move if t else now) * emit[pieces[:, t]]
-        scales.append(now.sum(axis=1, keepdims=True))
-        now = now / scales[-1]
-        forward[t] = now
-    moves, after = np.zeros((STATES, STATES)), np.ones((len(pieces), STATES), np.float32)
-    for t in range(length - 1, 0, -1):
-        ahead = emit[pieces[:, t]] * after / scales[t]
-        real = pieces[:, t] >= 0
-        moves += forward[t - 1][real].T @ ahead[real] * move
-        forward[t] *= after
-        after = ahead @ move.T
-    forward[0] *= after
-    symbols, weight = pieces.T.reshape(-1), forward.reshape(-1, STATES)
-    real = symbols >= 0
-    by_symbol = [np.bincount(symbols[real], weight[real, k], len(model.emit)) for k in range(STATES)]
-    return np.concatenate([by_symbol, moves, forward[0].sum(axis=0)[:, None]], axis=1)
-
-
-def log_likelihoods(texts: list[np.ndarray], model: Model) -> np.ndarray:
-    """log10 of each whole symbol sequence's probability, by the scaled forward recursion over many texts at once."""
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    sizes = np.array([len(texts[i]) for i in order])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    symbols = np.concatenate([texts[i] for i in order])
-    total = np.zeros(len(texts))
-    now = np.tile(model.start, (len(texts), 1))
-    for t in range(sizes[0]):
-        open_texts = int(np.searchsorted(-sizes, -t, "left"))  # longer than t
-        now = now[:open_texts]
-        now = (now @ model.move if t else now) * model.emit[symbols[starts[:open_texts] + t]]
-        scale = now.sum(axis=1)
-        total[:open_texts] += np.log10(scale)
-        now = now / scale[:, None]
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
-
-
-def _words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for data, offsets in slices(batch.column("text")):
-        words, first = hashed_words(data, offsets)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            yield words[a:b].view(np.int64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for data, offsets in slices(batch.column("text")):
-            words, counts = np.unique(hashed_words(data, offsets)[0].view(np.int64), return_counts=True)
-            ends = len(offsets) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(words, END_WORD)), pa.array(np.append(counts, ends))], ["word", "n"])
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``n`` over all texts; every text's end counts as one word."""
-    return texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """What all words share: expected counts of first states, of moves between states, of all and of rare words by state.
 
+    ``rare_weight`` is the sum of count plus one over rare words and one unknown word; ``weight`` is that sum over all.
+    """
 
-def _symbols(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Every text as a sequence of symbols (16-bit numbers), with the hashes of the words that have none of their own."""
-    order = np.argsort(frequent)
-    shared = texts.sparkSession.sparkContext.broadcast((frequent[order], (order + 2).astype(np.uint16)))
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, symbol = shared.value
-        for batch in batches:
-            symbols, others = [], []
-            for words in _words(batch):
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                found = known[at] == words if len(known) else np.zeros(len(words), bool)
-                own = np.full(len(words) + 1, OTHER, np.uint16)
-                own[:-1][found] = symbol[at[found]]
-                own[-1] = END
-                symbols.append(own.tobytes())
-                others.append(words[~found])
-            columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(symbols, pa.binary()), pa.array(others, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "symbols", "others"])
+    start_counts: np.ndarray
+    move_counts: np.ndarray
+    totals: np.ndarray
+    rare: np.ndarray
+    rare_weight: float
+    weight: float
 
-    return texts.mapInArrow(coded, "doc_id long, held_out boolean, symbols binary, others array<long>")
+    @property
+    def start(self) -> np.ndarray:
+        return (self.start_counts + 0.01) / (self.start_counts + 0.01).sum()
 
+    @property
+    def move(self) -> np.ndarray:
+        return (self.move_counts + 0.01) / (self.move_counts + 0.01).sum(axis=1, keepdims=True)
 
-def _decoded(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), np.uint16).astype(np.int64) for x in column]
+    def chances(self, sums: np.ndarray) -> np.ndarray:
+        """Probability by state of words with these expected counts, and of all rare words together in a last row."""
+        counts = np.concatenate([sums, self.rare[None]])
+        overall = np.append(sums.sum(axis=1) + 1, self.rare_weight) / self.weight
+        background = np.where(self.totals > 0, BACKGROUND, 1.0)  # A state without words has no frequencies of its own.
+        return (1 - background) * counts / np.where(self.totals > 0, self.totals, 1.0) + background * overall[:, None]
 
 
-def train(coded: DataFrame, n_symbols: int) -> Model:
-    """Baum-Welch on all texts that are not held out.
+def by_time(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A layout in which all texts' first words come first, then all second words, and so on; longer texts lead.
 
-    ``FIRST_TEXTS`` of them, picked by hash, give the parameters to start with; then come ``ROUNDS`` over all.
+    Returns the new place of every word of the texts laid end to end, and where each time step begins.
     """
-    usable = coded.where(~F.col("held_out")).select("doc_id", "symbols")
-    chance = np.random.default_rng(7)
-    slots = n_symbols + STATES + 1
-    counts = chance.random((STATES, slots))
-    counts[:, -STATES - 1 : -1] = 0.1 + 10 * np.eye(STATES)
-    model = Model.from_counts(counts)
-    first = [np.frombuffer(r.symbols, np.uint16).astype(np.int64) for r in usable.orderBy(F.xxhash64("doc_id")).limit(FIRST_TEXTS).collect()]
-    if not first:
-        return model
-    pieces = in_pieces(first)
-    for _ in range(FIRST_ROUNDS):
-        model = Model.from_counts(expected_counts(pieces, model))
-
+    order = np.argsort(-sizes, kind="stable")
+    rank = np.empty(len(sizes), np.int64)
+    rank[order] = np.arange(len(sizes))
+    running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")  # texts longer than each time
+    steps = np.concatenate([[0], np.cumsum(running)])
+    time = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return steps[time] + np.repeat(rank, sizes), steps
+
+
+def forward(chances: np.ndarray, steps: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's state probabilities given the text up to it, and its own probability given the text before it."""
+    move = model.move.astype(chances.dtype)
+    states, scale = np.empty_like(chances), np.empty((len(chances), 1), chances.dtype)
+    before = np.broadcast_to(model.start.astype(chances.dtype), (steps[1], STATES))
+    for a, b in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
+        now = (before[: b - a] @ move if a else before) * chances[a:b]
+        scale[a:b] = now.sum(axis=1, keepdims=True)
+        before = states[a:b] = now / scale[a:b]
+    return states, scale[:, 0]
+
+
+def expected_counts(chances: np.ndarray, steps: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's state probabilities given its whole text, and the expected number of moves between states."""
+    move = model.move.astype(chances.dtype)
+    states, scale = forward(chances, steps, model)
+    chances = chances / scale[:, None]
+    after, moves = np.ones_like(states), np.zeros((STATES, STATES))
+    bounds = steps.tolist()
+    for t in range(len(bounds) - 2, 0, -1):
+        a, b, previous = bounds[t], bounds[t + 1], bounds[t - 1]
+        ahead = chances[a:b] * after[a:b]
+        moves += states[previous : previous + b - a].T @ ahead
+        after[previous : previous + b - a] = ahead @ move.T
+    return states * after, moves * move
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as places in their block's word list, and a row with that list and its counts in training texts."""
+    for batch in batches:
+        held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        row, waiting, sizes = 0, [], []
+        for data, offsets in slices(batch.column("text")):
+            words, first = hashed_words(data, offsets)
+            waiting.append(np.insert(words.view(np.int64), first[1:], END_WORD))
+            sizes.append(np.diff(first) + 1)
+            done = row + sum(map(len, sizes))
+            if done < len(batch) and sum(map(len, waiting)) < BLOCK_WORDS:
+                continue
+            size = np.concatenate(sizes)
+            words, places, counts = np.unique(np.concatenate(waiting), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # Small numbers for frequent words compress well.
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order), dtype=np.uint32)
+            places = rank[places]
+            trained = np.bincount(places[np.repeat(~held_out[row:done], size)], minlength=len(words))
+            ends = np.cumsum(size)
+            symbols = [places[a:b].tobytes() for a, b in zip(ends - size, ends, strict=True)]
+            block = batch.column("row")[row].as_py()
+            columns = {
+                "block": pa.array([block] * (len(size) + 1), pa.int64()),
+                "doc_id": pa.array([*batch.column("doc_id")[row:done].to_pylist(), None], pa.int64()),
+                "held_out": pa.array([*held_out[row:done].tolist(), None], pa.bool_()),
+                "symbols": pa.array([*symbols, None], pa.binary()),
+                "words": pa.array([None] * len(size) + [words[order]], pa.list_(pa.int64())),
+                "counts": pa.array([None] * len(size) + [trained], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+            row, waiting, sizes = done, [], []
+
+
+def _block(texts: pa.Table, words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All symbols of a block's texts end to end, the texts' sizes, and the rows of ``words`` by symbol (-1: no row)."""
+    symbols = [np.frombuffer(s.as_py(), np.uint32) for s in texts.column("symbols")]
+    everything = np.concatenate(symbols)
+    places = words.column("place").to_numpy()
+    row = np.full(max(int(everything.max()), int(places.max()) if len(places) else 0) + 1, -1)
+    row[places] = np.arange(len(places))
+    return everything, np.array([len(s) for s in symbols]), row
+
+
+def _matrix(words: pa.Table) -> np.ndarray:
+    return np.column_stack([words.column(s).to_numpy() for s in _SUMS]).astype(float).reshape(-1, STATES)
+
+
+def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
+    """One block's part in a round: expected counts by state of its words, of rare words, moves and first states."""
+    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), ("n", pa.int64()), *((s, pa.float64()) for s in _SUMS)])
+    if not len(texts):
+        return schema.empty_table()
+    symbols, sizes, row = _block(texts, words)
+    at, steps = by_time(sizes)
+    rows = np.empty(len(at), np.int64)
+    rows[at] = row[symbols]
+    weight, moves = expected_counts(model.chances(_matrix(words)).astype(np.float32)[rows], steps, model)
+    rows[rows < 0] = len(words)
+    by_word = np.column_stack([np.bincount(rows, weight[:, k], len(words) + 1) for k in range(STATES)])
+    sums = np.concatenate([by_word[:-1], moves, weight[: steps[1]].sum(axis=0)[None], by_word[-1:]])
+    slots = pa.array([None] * len(words) + list(range(_RARE + 1)), pa.int32())
+    others = [None] * (_RARE + 1)
+    columns = [words.column("word").to_pylist() + others, slots, words.column("n").to_pylist() + others, *sums.T]
+    return pa.table([pa.array(c, f.type) if f.name != "slot" else c for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def _with(model: Model, work: Callable[[Model, pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda texts, words: work(model, texts, words)
+
+
+def train(texts: DataFrame, words: DataFrame, counts: DataFrame, tokens: int, distinct: int) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all texts: what words share, and the table of the words' expected counts by state.
+
+    ``texts`` and ``words`` are the coded blocks, ``counts`` the words' numbers in all of ``texts``. The first counts by
+    state follow from the words' hashes alone.
+    """
+    rare = counts.where(F.col("n") < OWN_COUNT).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    parts = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) + 50 for k in range(STATES)]
+    shares = [(F.col("n") * p / sum(parts[1:], parts[0])).alias(s) for p, s in zip(parts, _SUMS, strict=True)]
+    sums = materialize(counts.where(F.col("n") >= OWN_COUNT).select("word", F.lit(None).cast("int").alias("slot"), "n", *shares), "word-states")
+    fixed = {"rare_weight": float(sum(rare) + 1), "weight": float(tokens + distinct + 1)}
+    even = np.full(STATES, rare[0] / STATES)
+    model = Model(np.ones(STATES), 0.1 + 10 * np.eye(STATES), _totals(sums) + even, even, **fixed)
     for _ in range(ROUNDS):
-        shared = coded.sparkSession.sparkContext.broadcast(model)
-
-        def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((STATES, slots))
-            for batch in batches:
-                texts, waiting = [], 0
-                for text in _decoded(batch.column("symbols")):
-                    texts.append(text)
-                    waiting += len(text)
-                    if waiting > 500_000:
-                        total += expected_counts(in_pieces(texts), shared.value)
-                        texts, waiting = [], 0
-                if texts:
-                    total += expected_counts(in_pieces(texts), shared.value)
-            state, slot = np.nonzero(total > 1e-9)
-            yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(slot), pa.array(total[state, slot])], ["state", "slot", "n"])
-
-        sums = usable.mapInArrow(expect, "state long, slot long, n double").groupBy("state", "slot").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros((STATES, slots))
-        counts[sums["state"], sums["slot"]] = sums["n"]
-        model = Model.from_counts(counts)
-    return model
+        own = words.join(sums.where("slot IS NULL").select("word", *_SUMS), "word").withColumnRenamed("count", "n")
+        parts = texts.groupBy("block").cogroup(own.groupBy("list")).applyInArrow(_with(model, _expect), f"word long, slot int, n long, {_STATE_COLUMNS}")
+        before, sums = sums, materialize(parts.groupBy("word", "slot").agg(F.sum("n").alias("n"), *(F.sum(s).alias(s) for s in _SUMS)), "word-states")
+        discard(before)
+        shared = {r.slot: np.array([r[s] for s in _SUMS]) for r in sums.where("slot IS NOT NULL").collect()}
+        if not shared:
+            break
+        moves = np.array([shared[k] for k in range(STATES)])
+        model = Model(shared[_START], moves, _totals(sums) + shared[_RARE], shared[_RARE], **fixed)
+    return model, sums
+
+
+def _totals(sums: DataFrame) -> np.ndarray:
+    row = sums.where("slot IS NULL").agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in _SUMS)).first()
+    return np.array(row, float)
+
+
+def _score(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
+    """Scores of one block's texts; ``words`` are those seen in training, rare ones without counts by state."""
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
+        + [("base_score", pa.float64()), ("score", pa.float64())]
+    )
+    if not len(texts):
+        return schema.empty_table()
+    symbols, sizes, row = _block(texts, words)
+    sums = _matrix(words)
+    rare = np.append(np.isnan(sums[:, 0]), True)
+    n = np.append(words.column("n").to_numpy(), 0)  # The last row stands for unknown words.
+    chances = model.chances(np.nan_to_num(sums))
+    chances[rare] = chances[-1] * ((n[rare] + 1) / model.rare_weight)[:, None]
+    at, steps = by_time(sizes)
+    rows = row[symbols]
+    by_step = np.empty(len(at), np.int64)
+    by_step[at] = rows
+    _, scale = forward(chances[by_step], steps, model)
+    starts = np.cumsum(sizes) - sizes
+    known = np.add.reduceat((rows >= 0).astype(np.int64), starts)
+    base = np.add.reduceat(np.log10((n + 1) / model.weight)[rows], starts)
+    score = np.add.reduceat(np.log10(scale)[at], starts)
+    columns = [texts.column("doc_id"), texts.column("held_out"), sizes, known, base, score]
+    return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], schema=schema)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -201,57 +241,29 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` (each word by its count alone, plus one) and ``score`` (the model's), both log10 of
     the text's probability. Null and empty texts consist of their end. A row whose ``held_out`` is null is held out.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("binary")
+    rows = documents.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("long"),
+        F.coalesce(held_out, F.lit(True)).alias("held_out"),
+        F.col("text").cast("binary"),
     )
-    counts = materialize(word_counts(texts.where(~F.col("held_out"))), "word-counts")
+    schema = "block long, doc_id long, held_out boolean, symbols binary, words array<long>, counts array<long>"
+    coded = materialize(rows.mapInArrow(_coded, schema), "coded-texts")
+    texts = coded.where("symbols IS NOT NULL").select("block", "doc_id", "held_out", "symbols")
+    lists = coded.where("words IS NOT NULL").select(F.col("block").alias("list"), F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
+    words = lists.select("list", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
+    counts = materialize(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    ends = (counts.where(F.col("word") == END_WORD).agg(F.max("n")).first()[0]) or 0
-    frequent = top["word"].to_numpy(np.int64)
-    coded = materialize(_symbols(texts, frequent).withColumn("row", F.monotonically_increasing_id()), "symbols")
-    model = train(coded, len(frequent) + 2)
-
-    weight = np.log10(np.concatenate([[ends, 0], top["n"].to_numpy(float)]) + 1)
-    others_total = tokens - ends - int(top["n"].sum()) + distinct - len(frequent) - (ends > 0) + 1
-    shared = documents.sparkSession.sparkContext.broadcast((model, weight, ends > 0))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, weight, end_known = shared.value
-        for batch in batches:
-            sequences = _decoded(batch.column("symbols"))
-            other = np.array([(s == OTHER).sum() for s in sequences])
-            size = np.array([len(s) for s in sequences])
-            columns = [size, size - other - (not end_known), np.array([weight[s].sum() for s in sequences])]
-            scores = log_likelihoods(sequences, model) - other * np.log10(others_total) if len(sequences) else np.empty(0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(c) for c in (*columns, scores)],
-                ["row", "doc_id", "held_out", "n_tokens", "known", "weight", "score"],
-            )
-
-    main = coded.select("row", "doc_id", "held_out", "symbols").mapInArrow(
-        scored, "row long, doc_id long, held_out boolean, n_tokens long, known long, weight double, score double"
-    )
-    rest = (
-        coded.select("row", F.explode("others").alias("word"))
-        .join(counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("other_known"), F.sum(F.log10(F.col("n") + 1)).alias("other_weight"))
-    )
-    other_weight = F.coalesce("other_weight", F.lit(0.0))
-    result = materialize(
-        main.join(rest, "row", "left").select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.col("weight") + other_weight - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-            (F.col("score") + other_weight).alias("score"),
-        ),
-        "scores",
+    model, sums = train(texts.where("NOT held_out"), words.where("count > 0"), counts, tokens, distinct)
+    rare = counts.where(F.col("n") < OWN_COUNT).select("word", "n", *(F.lit(None).cast("double").alias(s) for s in _SUMS))
+    seen = sums.where("slot IS NULL").select("word", "n", *_SUMS).unionByName(rare)
+    known = words.drop("count").join(seen, "word").drop("word")
+    scores = texts.groupBy("block").cogroup(known.groupBy("list")).applyInArrow(
+        _with(model, _score), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    discard(counts, coded)
+    trained = F.lit(tokens).cast("long").alias("train_tokens")
+    result = materialize(scores.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score"), "scores")
+    discard(counts, coded, sums)
     return result
 
 
