@@ -101,3 +101,9 @@ def test_whole_files_in_several_encodings(spark):
     lines = lines_of_files(read.where("reason IS NULL")).collect()
     want = [(1, "1^Ñ"), (2, ""), (3, "2^b")]
     assert all(sorted((r.line_no, r.line) for r in lines if r.source_file == f) == want for f in "ul")
+
+
+def test_each_file_is_cut_into_lines_once(spark):
+    lines = lines_of_files(with_text(spark.createDataFrame([("f", None, b"a\nb")], "file_name string, charset string, content binary")))
+    per_line, _ = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert "split(" not in per_line
