@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.plans import incremental_load
 from tessera.plans import queries as q
 from tessera.plans.decode import TABLE_NAMES
 from tessera.plans.incremental_load import load_day_by_day, new_deliveries
@@ -59,3 +60,21 @@ def test_groups_state_the_amounts_of_their_lines(spark, data_root):
     assert groups.agg(F.sum("deposit_core"), F.sum("deposit_retirement")).first() == stated
     headers = q.decoded(spark, folder).records.filter("record_type = '02'").count()
     assert groups.count() == headers
+
+
+def test_days_that_wait_are_planned_in_order_and_loaded_together(spark, monkeypatch):
+    registry = spark.createDataFrame(
+        [(f"{n}", "feed", f"2024-01-0{day} 00:00:00", 1, 0) for n, day in [("a.csv", 1), ("bad.csv", 1), ("a.CSV", 2), ("a.csv", 2), ("bad.csv", 2), ("b.csv", 2), ("gone.csv", 3)]],
+        "file_name string, file_kind string, received_at string, byte_count int, status int",
+    ).withColumn("received_at", F.to_timestamp("received_at"))
+    header = "1^00^" + " " * 14 + "20240101001"
+    lines = [(n, 1, header) for n in ("a.csv", "a.CSV", "b.csv")] + [("bad.csv", 1, "1^02^")]
+    landing = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "load_log.parquet")).limit(0)
+    loads = []
+    load = incremental_load.stage_and_promote
+    monkeypatch.setattr(incremental_load, "stage_and_promote", lambda *a: loads.append(a) or load(*a))
+    runs = load_day_by_day(spark, landing, registry, log, tempfile.mkdtemp(prefix="run-", dir="/tmp"), q.DEFAULT_RUN_TIME).collect()
+    # On the second day both spellings of a.csv count as loaded, as the log keeps names without their endings.
+    assert [tuple(r)[1:] for r in runs] == [(1, 1, 0, 1, 1), (1, 1, 2, 1, 2), (0, 0, 1, 0, 2)]
+    assert len(loads) == 1
