@@ -107,3 +107,11 @@ def test_each_file_is_cut_into_lines_once(spark):
     lines = lines_of_files(with_text(spark.createDataFrame([("f", None, b"a\nb")], "file_name string, charset string, content binary")))
     per_line, _ = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
     assert "split(" not in per_line
+
+
+def test_payloads_are_cut_by_bytes(spark):
+    landing = spark.createDataFrame([("f", 1, "7^03^Ñandú^^x ")], "source_file string, line_no bigint, line string")
+    cut = split_feed_lines(landing)
+    assert tuple(cut.select("id", "record_type", "payload", "parts").first()) == (7, "03", "Ñandú^^x ", 3)
+    # Cut by characters, each line's payload is stepped through several times.
+    assert "substring(line#" not in cut._jdf.queryExecution().optimizedPlan().toString()
