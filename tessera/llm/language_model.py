@@ -29,7 +29,8 @@ BACKGROUND = 0.02  # share of the whole corpus's word frequencies in those of ev
 BLOCK_WORDS = 2_000_000  # a block ends with the text that reaches this
 END_WORD = 0  # stands for a text's end among word hashes
 _SUMS = [f"s{k}" for k in range(STATES)]
-_STATE_COLUMNS = ", ".join(f"{s} double" for s in _SUMS)
+# Between blocks and the table, counts travel as floats, which is what expected counts are worked out in.
+_STATE_COLUMNS = ", ".join(f"{s} float" for s in _SUMS)
 # Numbers of the rows that hold expected counts of other things than words; moves from each state come first.
 _START, _RARE = STATES, STATES + 1
 
@@ -155,7 +156,7 @@ def _matrix(words: pa.Table) -> np.ndarray:
 
 def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     """One block's part in a round: expected counts by state of its words, of rare words, moves and first states."""
-    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), ("n", pa.int64()), *((s, pa.float64()) for s in _SUMS)])
+    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), *((s, pa.float32()) for s in _SUMS)])
     if not len(texts):
         return schema.empty_table()
     symbols, sizes, row = _block(texts, words)
@@ -166,10 +167,10 @@ def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     rows[rows < 0] = len(words)
     by_word = np.column_stack([np.bincount(rows, weight[:, k], len(words) + 1) for k in range(STATES)])
     sums = np.concatenate([by_word[:-1], moves, weight[: steps[1]].sum(axis=0)[None], by_word[-1:]])
-    slots = pa.array([None] * len(words) + list(range(_RARE + 1)), pa.int32())
-    others = [None] * (_RARE + 1)
-    columns = [words.column("word").to_pylist() + others, slots, words.column("n").to_pylist() + others, *sums.T]
-    return pa.table([pa.array(c, f.type) if f.name != "slot" else c for c, f in zip(columns, schema, strict=True)], schema=schema)
+    slots = np.arange(len(sums)) - len(words)
+    names = np.append(words.column("word").to_numpy(), np.zeros(_RARE + 1, np.int64))
+    keys = [pa.array(names, mask=slots >= 0), pa.array(slots.astype(np.int32), mask=slots < 0)]
+    return pa.table([*keys, *(pa.array(s) for s in sums.T.astype(np.float32))], schema=schema)
 
 
 def _with(model: Model, work: Callable[[Model, pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -185,14 +186,14 @@ def train(texts: DataFrame, words: DataFrame, counts: DataFrame, tokens: int, di
     rare = counts.where(F.col("n") < OWN_COUNT).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     parts = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) + 50 for k in range(STATES)]
     shares = [(F.col("n") * p / sum(parts[1:], parts[0])).alias(s) for p, s in zip(parts, _SUMS, strict=True)]
-    sums = materialize(counts.where(F.col("n") >= OWN_COUNT).select("word", F.lit(None).cast("int").alias("slot"), "n", *shares), "word-states")
+    sums = materialize(counts.where(F.col("n") >= OWN_COUNT).select("word", F.lit(None).cast("int").alias("slot"), *shares), "word-states")
     fixed = {"rare_weight": float(sum(rare) + 1), "weight": float(tokens + distinct + 1)}
     even = np.full(STATES, rare[0] / STATES)
     model = Model(np.ones(STATES), 0.1 + 10 * np.eye(STATES), _totals(sums) + even, even, **fixed)
     for _ in range(ROUNDS):
-        own = words.join(sums.where("slot IS NULL").select("word", *_SUMS), "word").withColumnRenamed("count", "n")
-        parts = texts.groupBy("block").cogroup(own.groupBy("list")).applyInArrow(_with(model, _expect), f"word long, slot int, n long, {_STATE_COLUMNS}")
-        before, sums = sums, materialize(parts.groupBy("word", "slot").agg(F.sum("n").alias("n"), *(F.sum(s).alias(s) for s in _SUMS)), "word-states")
+        own = words.join(sums.where("slot IS NULL").select("word", *(F.col(s).cast("float") for s in _SUMS)), "word")
+        parts = texts.groupBy("block").cogroup(own.groupBy("list")).applyInArrow(_with(model, _expect), f"word long, slot int, {_STATE_COLUMNS}")
+        before, sums = sums, materialize(parts.groupBy("word", "slot").agg(*(F.sum(s).alias(s) for s in _SUMS)), "word-states")
         discard(before)
         shared = {r.slot: np.array([r[s] for s in _SUMS]) for r in sums.where("slot IS NOT NULL").collect()}
         if not shared:
@@ -254,9 +255,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     words = lists.select("list", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
     counts = materialize(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model, sums = train(texts.where("NOT held_out"), words.where("count > 0"), counts, tokens, distinct)
-    rare = counts.where(F.col("n") < OWN_COUNT).select("word", "n", *(F.lit(None).cast("double").alias(s) for s in _SUMS))
-    seen = sums.where("slot IS NULL").select("word", "n", *_SUMS).unionByName(rare)
+    model, sums = train(texts.where("NOT held_out"), words.where("count > 0").drop("count"), counts, tokens, distinct)
+    seen = counts.join(sums.where("slot IS NULL").drop("slot"), "word", "left")
     known = words.drop("count").join(seen, "word").drop("word")
     scores = texts.groupBy("block").cogroup(known.groupBy("list")).applyInArrow(
         _with(model, _score), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
