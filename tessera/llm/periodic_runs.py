@@ -5,6 +5,8 @@ block is looked up among the words just before it. If it occurs there, a catcher
 nearest occurrence, which is the smallest period of the words between, and every further word either carries its
 comparison on, completing new squares of the same run, or ends the run. A run of four periods always holds a whole
 block of its catcher's length, so none is missed.
+
+Only stretches whose words all came shortly before are read in this way, as every run is in one from its second period on.
 """
 
 from __future__ import annotations
@@ -32,8 +34,39 @@ def find_runs(words: list[bytes]) -> list[Run]:
     A run is as long as its period allows: no neighbouring word continues it.
     """
     known: dict[bytes, int] = {}
-    ids = [known.setdefault(w, len(known)) for w in words]
-    written = np.array(ids, ">u4").tobytes()
+    ids = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
+    runs = [(a + start, length, period) for a, b in repetitive_stretches(ids) for start, length, period in _caught(ids[a:b])]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def repetitive_stretches(ids: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs can be, as disjoint stretches (first word, word after the last) that each hold their runs whole.
+
+    From its second period on, every word of a run occurs at most one period earlier. For periods up to each power of
+    two, a stretch of such words must be long enough for a run, and begins one period earlier.
+    """
+    order = np.argsort(ids, kind="stable")
+    again = np.diff(ids[order]) == 0
+    back = np.full(len(ids), len(ids))  # how far back each word occurs last
+    back[order[1:][again]] = np.diff(order)[again]
+    found, period = [], 1
+    while LEAST_REPEATS * (shortest := period // 2 + 1) <= len(ids):
+        least = max(LEAST_WORDS - shortest, (LEAST_REPEATS - 1) * shortest)
+        breaks = np.concatenate([[-1], np.flatnonzero(back > period), [len(ids)]])
+        for k in np.flatnonzero(np.diff(breaks) > least).tolist():
+            found.append((max(0, int(breaks[k]) + 1 - period), int(breaks[k + 1])))
+        period *= 2
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a < merged[-1][1]:
+            a, b = merged[-1][0], max(b, merged.pop()[1])
+        merged.append((a, b))
+    return merged
+
+
+def _caught(numbers: np.ndarray) -> list[Run]:
+    """All runs of a stretch of numbered words, in any order."""
+    ids, written = numbers.tolist(), numbers.astype(">u4").tobytes()
     runs: list[Run] = []
     catchers: dict[int, tuple[int, int]] = {}
 
@@ -59,7 +92,7 @@ def find_runs(words: list[bytes]) -> list[Run]:
             block <<= 1
     for block in list(catchers):
         end_run(block, len(ids))
-    return sorted(runs, key=lambda run: (run[0], run[2]))
+    return runs
 
 
 def nearest_copy(written: bytes, end: int, block: int) -> int:
@@ -82,6 +115,8 @@ def _whole_word(written: bytes, sought: bytes, start: int, end: int) -> int:
 
 def collapse(words: list[bytes], runs: list[Run]) -> bytes:
     """The text with each run cut down to its first period, words joined by one space."""
+    if not runs:
+        return b" ".join(words)
     kept = bytearray(b"\1") * len(words)
     for start, length, period in runs:
         kept[start + period : start + length] = bytes(length - period)

@@ -46,6 +46,14 @@ def test_runs_equal_their_definition():
         assert periodic_runs.find_runs(words) == runs_by_definition(words)
 
 
+def test_only_repetitive_stretches_are_read_word_by_word():
+    plain = list(range(500)) + [3, 1, 4, 1, 5] + list(range(500))
+    assert periodic_runs.repetitive_stretches(np.array(plain)) == []
+    repeated = plain[:500] + [1, 2, 3] * 5 + plain[500:]
+    [(start, end)] = periodic_runs.repetitive_stretches(np.array(repeated))
+    assert start <= 500 and 515 <= end < 530
+
+
 def test_long_runs_of_one_word_and_of_nested_periods():
     assert periodic_runs.find_runs([b"a"] * 100_000) == [(0, 100_000, 1)]
     nested = ([b"a"] * 700 + [b"b"]) * 8
