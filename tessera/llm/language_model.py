@@ -29,8 +29,7 @@ BACKGROUND = 0.02  # share of the whole corpus's word frequencies in those of ev
 BLOCK_WORDS = 2_000_000  # a block ends with the text that reaches this
 END_WORD = 0  # stands for a text's end among word hashes
 _SUMS = [f"s{k}" for k in range(STATES)]
-# Between blocks and the table, counts travel as floats, which is what expected counts are worked out in.
-_STATE_COLUMNS = ", ".join(f"{s} float" for s in _SUMS)
+_STATE_COLUMNS = ", ".join(f"{s} double" for s in _SUMS)
 # Numbers of the rows that hold expected counts of other things than words; moves from each state come first.
 _START, _RARE = STATES, STATES + 1
 
@@ -156,7 +155,7 @@ def _matrix(words: pa.Table) -> np.ndarray:
 
 def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     """One block's part in a round: expected counts by state of its words, of rare words, moves and first states."""
-    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), *((s, pa.float32()) for s in _SUMS)])
+    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), *((s, pa.float64()) for s in _SUMS)])
     if not len(texts):
         return schema.empty_table()
     symbols, sizes, row = _block(texts, words)
@@ -170,7 +169,7 @@ def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     slots = np.arange(len(sums)) - len(words)
     names = np.append(words.column("word").to_numpy(), np.zeros(_RARE + 1, np.int64))
     keys = [pa.array(names, mask=slots >= 0), pa.array(slots.astype(np.int32), mask=slots < 0)]
-    return pa.table([*keys, *(pa.array(s) for s in sums.T.astype(np.float32))], schema=schema)
+    return pa.table([*keys, *(pa.array(s) for s in sums.T)], schema=schema)
 
 
 def _with(model: Model, work: Callable[[Model, pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -191,7 +190,7 @@ def train(texts: DataFrame, words: DataFrame, counts: DataFrame, tokens: int, di
     even = np.full(STATES, rare[0] / STATES)
     model = Model(np.ones(STATES), 0.1 + 10 * np.eye(STATES), _totals(sums) + even, even, **fixed)
     for _ in range(ROUNDS):
-        own = words.join(sums.where("slot IS NULL").select("word", *(F.col(s).cast("float") for s in _SUMS)), "word")
+        own = words.join(sums.where("slot IS NULL").select("word", *_SUMS), "word")
         parts = texts.groupBy("block").cogroup(own.groupBy("list")).applyInArrow(_with(model, _expect), f"word long, slot int, {_STATE_COLUMNS}")
         before, sums = sums, materialize(parts.groupBy("word", "slot").agg(*(F.sum(s).alias(s) for s in _SUMS)), "word-states")
         discard(before)
