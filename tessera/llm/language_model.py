@@ -4,8 +4,9 @@ Latent states pass from word to word, and each state has its own word frequencie
 ``OWN_COUNT`` times has a probability of its own in every state, so the model grows with the corpus. Rarer and unknown words
 share one probability in each state and divide it by their counts, so that every word has an exact probability.
 
-The texts are coded once, in blocks with a word list each. Training is Baum-Welch over all whole texts: a round joins
-the words' expected counts, kept as a table, to the blocks' word lists, and sums what the blocks expect under them. Only
+The texts are coded once, in blocks with a word list each. Words are dealt into shares by their hashes. Training is
+Baum-Welch over all whole texts: in a round each share sends its words' expected counts to the blocks that hold them, and
+sums what the blocks expect under them. Counts travel as one packed array per block and share, not as a row per word. Only
 the states' own figures pass through the driver. Scoring is the forward recursion over whole texts, scaled at every word.
 """
 
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ ROUNDS = 5
 OWN_COUNT = 5
 BACKGROUND = 0.02  # share of the whole corpus's word frequencies in those of every state
 BLOCK_WORDS = 2_000_000  # a block ends with the text that reaches this
+SHARE_ENTRIES = 500_000  # entries of the blocks' word lists that a share of the words has on average
 END_WORD = 0  # stands for a text's end among word hashes
 _SUMS = [f"s{k}" for k in range(STATES)]
-_STATE_COLUMNS = ", ".join(f"{s} double" for s in _SUMS)
-# Numbers of the rows that hold expected counts of other things than words; moves from each state come first.
-_START, _RARE = STATES, STATES + 1
+# The share that stands for expected counts of other things than words; moves from each state come first in it.
+_SHARED, _START, _RARE = -1, STATES, STATES + 1
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,20 @@ def expected_counts(chances: np.ndarray, steps: np.ndarray, model: Model) -> tup
     return states * after, moves * move
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Four-byte numbers with all their first bytes first, then all second bytes, and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """What ``_packed`` made of arrays of this kind of number."""
+    return [np.ascontiguousarray(b.reshape(4, -1).T).view(kind).ravel() for b in _arrays(column, np.uint8)]
+
+
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(plain.as_buffer(), kind) for plain in column]
+
+
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as places in their block's word list, and a row with that list and its counts in training texts."""
     for batch in batches:
@@ -125,7 +141,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = rank[places]
             trained = np.bincount(places[np.repeat(~held_out[row:done], size)], minlength=len(words))
             ends = np.cumsum(size)
-            symbols = [places[a:b].tobytes() for a, b in zip(ends - size, ends, strict=True)]
+            symbols = [_packed(places[a:b]) for a, b in zip(ends - size, ends, strict=True)]
             block = batch.column("row")[row].as_py()
             columns = {
                 "block": pa.array([block] * (len(size) + 1), pa.int64()),
@@ -139,88 +155,194 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, waiting, sizes = done, [], []
 
 
-def _block(texts: pa.Table, words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All symbols of a block's texts end to end, the texts' sizes, and the rows of ``words`` by symbol (-1: no row)."""
-    symbols = [np.frombuffer(s.as_py(), np.uint32) for s in texts.column("symbols")]
-    everything = np.concatenate(symbols)
-    places = words.column("place").to_numpy()
-    row = np.full(max(int(everything.max()), int(places.max()) if len(places) else 0) + 1, -1)
-    row[places] = np.arange(len(places))
-    return everything, np.array([len(s) for s in symbols]), row
+def _dealt(shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Splits every block's word list into one row per share of the words."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, counts in zip(*(batch.column(c) for c in ("block", "words", "counts")), strict=True):
+                words, counts = words.values.to_numpy(), counts.values.to_numpy()
+                share = (words.view(np.uint64) % np.uint64(shares)).astype(np.int32)
+                order = np.argsort(share, kind="stable").astype(np.uint32)
+                held, first = np.unique(share[order], return_index=True)
+                places = np.split(order, first[1:])
+                columns = {
+                    "share": pa.array(held),
+                    "block": pa.array([block.as_py()] * len(held), pa.int64()),
+                    "places": pa.array([p.tobytes() for p in places], pa.binary()),
+                    "words": pa.array([words[p].tobytes() for p in places], pa.binary()),
+                    "counts": pa.array([counts[p].tobytes() for p in places], pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return deal
 
 
-def _matrix(words: pa.Table) -> np.ndarray:
-    return np.column_stack([words.column(s).to_numpy() for s in _SUMS]).astype(float).reshape(-1, STATES)
+def _numbered(lists: pa.Table) -> pa.Table:
+    """Numbers one share's words, those with probabilities of their own first, and leaves out words unseen in training.
+
+    The first row has the words and counts by number. Each block has a row with the places and numbers of its words: own
+    ones that its training texts hold, then other own ones, then rare ones.
+    """
+    words, places, counts = (_arrays(lists.column(c), k) for c, k in (("words", np.int64), ("places", np.uint32), ("counts", np.int64)))
+    words, number = np.unique(np.concatenate(words), return_inverse=True)
+    n = np.bincount(number, np.concatenate(counts), len(words)).astype(np.int64)
+    order = np.argsort(np.where(n >= OWN_COUNT, 0, np.where(n > 0, 1, 2)), kind="stable")
+    own, known = int((n >= OWN_COUNT).sum()), int((n > 0).sum())
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    rows = []
+    for place, at, count in zip(places, np.split(rank[number], np.cumsum([len(p) for p in places])[:-1]), counts, strict=True):
+        learned = (at < own) & (count > 0)
+        rest = np.flatnonzero(~learned & (at < known))
+        rest = rest[np.argsort(at[rest] >= own, kind="stable")]
+        rows.append([x.tobytes() for x in (place[learned], at[learned], place[rest], at[rest])])
+    packed = dict(zip(("places", "numbers", "other_places", "other_numbers"), zip(*rows, strict=True), strict=True))
+    columns = {
+        "share": pa.array([lists.column("share")[0].as_py()] * (len(rows) + 1), pa.int32()),
+        "block": pa.array([None, *lists.column("block").to_pylist()], pa.int64()),
+        **{name: pa.array([None, *values], pa.binary()) for name, values in packed.items()},
+        "own_words": pa.array([words[order[:own]]] + [None] * len(rows), pa.list_(pa.int64())),
+        "own": pa.array([n[order[:own]]] + [None] * len(rows), pa.list_(pa.int64())),
+        "rare": pa.array([n[order[own:known]]] + [None] * len(rows), pa.list_(pa.int64())),
+    }
+    return pa.table(columns)
+
+
+def _look_up(lists: pa.Table, words: pa.Table) -> pa.Table:
+    """For every block that holds words of one share, their expected counts by state and, if given, their counts ``n``.
+
+    Rare words come last in a block's list and have no expected counts.
+    """
+    sums = np.column_stack([pc.list_flatten(words.column(s)).to_numpy() for s in _SUMS]).astype(np.float32)
+    n = pc.list_flatten(words.column("n")).to_numpy()
+    numbers = _arrays(lists.column("numbers"), np.uint32)
+    found = [_packed(sums[at[at < len(sums)]]) for at in numbers]
+    counted = len(words) > 0 and words.column("n")[0].is_valid
+    counts = [n[at].tobytes() if counted else None for at in numbers]
+    return lists.append_column("sums", pa.array(found, pa.binary())).append_column("n", pa.array(counts, pa.binary()))
+
+
+def looked_up(lists: DataFrame, words: DataFrame) -> DataFrame:
+    """Each block's rows of ``lists`` with what ``words`` holds for the words' numbers."""
+    words = words.withColumnRenamed("share", "own_share")
+    return lists.groupBy("share").cogroup(words.groupBy("own_share")).applyInArrow(
+        _look_up, "share int, block long, places binary, numbers binary, sums binary, n binary"
+    )
+
+
+def _block(texts: pa.Table, words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's symbols end to end, its texts' sizes, the place of every symbol in ``words`` (-1: none), expected counts."""
+    symbols = _unpacked(texts.column("symbols"), np.uint32)
+    everything = np.concatenate(symbols)
+    places = np.concatenate([np.empty(0, np.uint32), *_arrays(words.column("places"), np.uint32)])
+    row = np.full(max(int(everything.max()), int(places.max(initial=0))) + 1, -1)
+    row[places] = np.arange(len(places))
+    sums = np.concatenate([np.empty(0, np.float32), *_unpacked(words.column("sums"), np.float32)])
+    return everything, np.array([len(s) for s in symbols]), row, sums.reshape(-1, STATES).astype(float)
 
 
 def _expect(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     """One block's part in a round: expected counts by state of its words, of rare words, moves and first states."""
-    schema = pa.schema([("word", pa.int64()), ("slot", pa.int32()), *((s, pa.float64()) for s in _SUMS)])
+    schema = pa.schema([("share", pa.int32()), ("numbers", pa.binary()), ("sums", pa.binary())])
     if not len(texts):
         return schema.empty_table()
-    symbols, sizes, row = _block(texts, words)
+    symbols, sizes, row, sums = _block(texts, words)
     at, steps = by_time(sizes)
     rows = np.empty(len(at), np.int64)
     rows[at] = row[symbols]
-    weight, moves = expected_counts(model.chances(_matrix(words)).astype(np.float32)[rows], steps, model)
-    rows[rows < 0] = len(words)
-    by_word = np.column_stack([np.bincount(rows, weight[:, k], len(words) + 1) for k in range(STATES)])
-    sums = np.concatenate([by_word[:-1], moves, weight[: steps[1]].sum(axis=0)[None], by_word[-1:]])
-    slots = np.arange(len(sums)) - len(words)
-    names = np.append(words.column("word").to_numpy(), np.zeros(_RARE + 1, np.int64))
-    keys = [pa.array(names, mask=slots >= 0), pa.array(slots.astype(np.int32), mask=slots < 0)]
-    return pa.table([*keys, *(pa.array(s) for s in sums.T)], schema=schema)
+    weight, moves = expected_counts(model.chances(sums).astype(np.float32)[rows], steps, model)
+    rows[rows < 0] = len(sums)
+    by_word = np.column_stack([np.bincount(rows, weight[:, k], len(sums) + 1) for k in range(STATES)]).astype(np.float32)
+    shared = np.concatenate([moves, weight[: steps[1]].sum(axis=0)[None], by_word[-1:]]).astype(np.float32)
+    numbers = words.column("numbers").to_pylist()
+    parts = np.split(by_word[:-1], np.cumsum([len(x) // 4 for x in numbers]))[: len(numbers)]
+    columns = [
+        [*words.column("share").to_pylist(), _SHARED],
+        [*numbers, np.arange(len(shared), dtype=np.uint32).tobytes()],
+        [*map(_packed, parts), _packed(shared)],
+    ]
+    return pa.table(columns, schema=schema)
+
+
+def _added(parts: pa.Table) -> pa.Table:
+    """The sum of all blocks' expected counts for the words of one share."""
+    numbers = _arrays(parts.column("numbers"), np.uint32)
+    total = np.zeros((max((1 + int(at.max()) for at in numbers if len(at)), default=0), STATES))
+    for at, sums in zip(numbers, _unpacked(parts.column("sums"), np.float32), strict=True):
+        total[at] += sums.reshape(-1, STATES)  # A block has each word once.
+    columns = {s: pa.array([total[:, k]], pa.list_(pa.float64())) for k, s in enumerate(_SUMS)}
+    return pa.table({"share": parts.column("share")[:1], **columns})
 
 
 def _with(model: Model, work: Callable[[Model, pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return lambda texts, words: work(model, texts, words)
 
 
-def train(texts: DataFrame, words: DataFrame, counts: DataFrame, tokens: int, distinct: int) -> tuple[Model, DataFrame]:
+def _total(counts: str, kind: str = "long") -> Column:
+    """The sum of all numbers in a column of arrays."""
+    return F.coalesce(F.sum(F.aggregate(counts, F.lit(0).cast(kind), lambda total, x: total + x)), F.lit(0).cast(kind))
+
+
+def _first_shares() -> list[Column]:
+    """The words' counts dealt out to the states by the words' hashes alone."""
+
+    def part(word: Column, k: int) -> Column:
+        return F.pmod(F.xxhash64(word, F.lit(k)), F.lit(1000)) + 50
+
+    def dealt(k: int) -> Column:
+        return F.zip_with("own_words", "own", lambda w, n: n * part(w, k) / sum((part(w, j) for j in range(1, STATES)), part(w, 0)))
+
+    return [dealt(k).alias(s) for k, s in enumerate(_SUMS)]
+
+
+def train(texts: DataFrame, lists: DataFrame, vocabulary: DataFrame) -> tuple[Model, DataFrame]:
     """Baum-Welch over all texts: what words share, and the table of the words' expected counts by state.
 
-    ``texts`` and ``words`` are the coded blocks, ``counts`` the words' numbers in all of ``texts``. The first counts by
-    state follow from the words' hashes alone.
+    ``texts`` are the coded texts, ``lists`` the numbers of the blocks' words and ``vocabulary`` the shares' words with
+    their counts in all of ``texts``. The first counts by state follow from the words' hashes alone.
     """
-    rare = counts.where(F.col("n") < OWN_COUNT).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    parts = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) + 50 for k in range(STATES)]
-    shares = [(F.col("n") * p / sum(parts[1:], parts[0])).alias(s) for p, s in zip(parts, _SUMS, strict=True)]
-    sums = materialize(counts.where(F.col("n") >= OWN_COUNT).select("word", F.lit(None).cast("int").alias("slot"), *shares), "word-states")
-    fixed = {"rare_weight": float(sum(rare) + 1), "weight": float(tokens + distinct + 1)}
-    even = np.full(STATES, rare[0] / STATES)
+    size = F.coalesce(F.sum(F.size("own") + F.size("rare")), F.lit(0))
+    own, rare, distinct, rare_words = vocabulary.agg(_total("own"), _total("rare"), size, F.coalesce(F.sum(F.size("rare")), F.lit(0))).first()
+    sums = materialize(vocabulary.select("share", *_first_shares()), "word-states")
+    fixed = {"rare_weight": float(rare + rare_words + 1), "weight": float(own + rare + distinct + 1)}
+    even = np.full(STATES, rare / STATES)
     model = Model(np.ones(STATES), 0.1 + 10 * np.eye(STATES), _totals(sums) + even, even, **fixed)
     for _ in range(ROUNDS):
-        own = words.join(sums.where("slot IS NULL").select("word", *_SUMS), "word")
-        parts = texts.groupBy("block").cogroup(own.groupBy("list")).applyInArrow(_with(model, _expect), f"word long, slot int, {_STATE_COLUMNS}")
-        before, sums = sums, materialize(parts.groupBy("word", "slot").agg(*(F.sum(s).alias(s) for s in _SUMS)), "word-states")
+        words = looked_up(lists, sums.where(F.col("share") != _SHARED).withColumn("n", F.lit(None).cast("array<long>"))).drop("n")
+        parts = texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_with(model, _expect), "share int, numbers binary, sums binary")
+        states = ", ".join(f"{s} array<double>" for s in _SUMS)
+        before, sums = sums, materialize(parts.groupBy("share").applyInArrow(_added, f"share int, {states}"), "word-states")
         discard(before)
-        shared = {r.slot: np.array([r[s] for s in _SUMS]) for r in sums.where("slot IS NOT NULL").collect()}
-        if not shared:
+        row = sums.where(F.col("share") == _SHARED).first()
+        if not row:
             break
-        moves = np.array([shared[k] for k in range(STATES)])
-        model = Model(shared[_START], moves, _totals(sums) + shared[_RARE], shared[_RARE], **fixed)
+        shared = np.array([row[s] for s in _SUMS]).T
+        model = Model(shared[_START], shared[:STATES], _totals(sums) + shared[_RARE], shared[_RARE], **fixed)
     return model, sums
 
 
 def _totals(sums: DataFrame) -> np.ndarray:
-    row = sums.where("slot IS NULL").agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in _SUMS)).first()
-    return np.array(row, float)
+    return np.array(sums.where(F.col("share") != _SHARED).agg(*(_total(s, "double") for s in _SUMS)).first(), float)
 
 
 def _score(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
-    """Scores of one block's texts; ``words`` are those seen in training, rare ones without counts by state."""
+    """Scores of one block's texts; ``words`` are those seen in training, rare ones without expected counts."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
         + [("base_score", pa.float64()), ("score", pa.float64())]
     )
     if not len(texts):
         return schema.empty_table()
-    symbols, sizes, row = _block(texts, words)
-    sums = _matrix(words)
-    rare = np.append(np.isnan(sums[:, 0]), True)
-    n = np.append(words.column("n").to_numpy(), 0)  # The last row stands for unknown words.
-    chances = model.chances(np.nan_to_num(sums))
-    chances[rare] = chances[-1] * ((n[rare] + 1) / model.rare_weight)[:, None]
+    symbols, sizes, row, sums = _block(texts, words)
+    counts = _arrays(words.column("n"), np.int64)
+    n = np.concatenate([*counts, np.zeros(1, np.int64)])  # The last row stands for unknown words.
+    with_sums = pc.binary_length(words.column("sums")).to_numpy() // (4 * STATES)  # Such words lead each list.
+    own = np.concatenate([*(np.arange(len(c)) < k for c, k in zip(counts, with_sums, strict=True)), np.zeros(1, bool)])
+    known = model.chances(sums)
+    chances = np.empty((len(n), STATES))
+    chances[own] = known[:-1]
+    chances[~own] = known[-1] * ((n[~own] + 1) / model.rare_weight)[:, None]
     at, steps = by_time(sizes)
     rows = row[symbols]
     by_step = np.empty(len(at), np.int64)
@@ -250,19 +372,25 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     schema = "block long, doc_id long, held_out boolean, symbols binary, words array<long>, counts array<long>"
     coded = materialize(rows.mapInArrow(_coded, schema), "coded-texts")
     texts = coded.where("symbols IS NOT NULL").select("block", "doc_id", "held_out", "symbols")
-    lists = coded.where("words IS NOT NULL").select(F.col("block").alias("list"), F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    words = lists.select("list", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    counts = materialize(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("n")), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model, sums = train(texts.where("NOT held_out"), words.where("count > 0").drop("count"), counts, tokens, distinct)
-    seen = counts.join(sums.where("slot IS NULL").drop("slot"), "word", "left")
-    known = words.drop("count").join(seen, "word").drop("word")
-    scores = texts.groupBy("block").cogroup(known.groupBy("list")).applyInArrow(
+    lists = coded.where("words IS NOT NULL").select("block", "words", "counts")
+    entries = lists.agg(F.sum(F.size("words"))).first()[0] or 0
+    dealt = lists.mapInArrow(_dealt(1 + entries // SHARE_ENTRIES), "share int, block long, places binary, words binary, counts binary")
+    packed = "places binary, numbers binary, other_places binary, other_numbers binary"
+    numbered = dealt.groupBy("share").applyInArrow(_numbered, f"share int, block long, {packed}, own_words array<long>, own array<long>, rare array<long>")
+    numbered = materialize(numbered, "word-numbers")
+    vocabulary = numbered.where("block IS NULL").select("share", "own_words", "own", "rare")
+    lists = numbered.where("block IS NOT NULL")
+    tokens = sum(vocabulary.agg(_total("own"), _total("rare")).first())
+    model, sums = train(texts.where("NOT held_out"), lists.select("share", "block", "places", "numbers"), vocabulary)
+    everything = [F.concat(c, f"other_{c}").alias(c) for c in ("places", "numbers")]
+    seen = vocabulary.select("share", F.concat("own", "rare").alias("n")).join(sums, "share", "left")
+    known = looked_up(lists.select("share", "block", *everything), seen).drop("share", "numbers")
+    scores = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _with(model, _score), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     trained = F.lit(tokens).cast("long").alias("train_tokens")
     result = materialize(scores.select("doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score"), "scores")
-    discard(counts, coded, sums)
+    discard(numbered, coded, sums)
     return result
 
 
