@@ -2,11 +2,14 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
 
+from tessera.operators.reconcile import WORKER_CORE, WORKER_RETIREMENT
 from tessera.plans.decode import LINEAGE, prepare
+from tessera.plans.queries import worker_paid_totals_of
 
 # Fields of each record in the order they stand on a line, as name:width. "width.scale" is an amount with implied
 # decimals, "d" a date of eight digits, "b" an amount in three base-62 digits, and "_" is not read.
@@ -170,3 +173,19 @@ def test_every_field_is_read_from_its_place(decoded, feeds, table):
     want = sorted((name, *(row[c] for c in columns)) for name, (_, tables) in feeds.items() for row in tables[table])
     for one, other in zip(got, want, strict=True):
         assert dict(zip(["source_file", *columns], one)) == dict(zip(["source_file", *columns], other))
+
+
+def test_workers_are_totalled_without_shuffling_their_lines_to_the_payments(spark, decoded, feeds):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        totals = worker_paid_totals_of(decoded)
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+        got = {r.source_file: (r.paid_workers, r.core, r.retirement) for r in totals.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    workers = {name: tables["worker_detail"][0] for name, (_, tables) in feeds.items()}
+    assert got == {name: (1, sum(row[c] for c in WORKER_CORE), sum(row[c] for c in WORKER_RETIREMENT)) for name, row in workers.items()}
+    shuffled = re.findall(r"Exchange hashpartitioning\(source_file[^,]*, employer_key.*\n.*?Project \[(.*)\]", plan)
+    assert len(shuffled) == 2 and not any(re.search(r"(^|, )payload#\d+(,|$)", columns) for columns in shuffled)
